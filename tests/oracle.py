@@ -1,0 +1,83 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = [
+    "match_results", "heroes", "item_catalog", "replays", "combat_events", "raw_combat",
+    "replay_headers", "raw_chat", "entity_updates", "replay_locators", "match_pages",
+]
+
+
+def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, pd.Timestamp):
+        return v.tz_localize(None) if v.tzinfo else v
+    return v
+
+
+def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = []
+    for rec in df[columns].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _close(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    if hasattr(a, "to_pydatetime"):
+        a = a.to_pydatetime()
+    if hasattr(b, "to_pydatetime"):
+        b = b.to_pydatetime()
+    if hasattr(a, "tzinfo") and getattr(a, "tzinfo", None) is not None:
+        a = a.replace(tzinfo=None)
+    if hasattr(b, "tzinfo") and getattr(b, "tzinfo", None) is not None:
+        b = b.replace(tzinfo=None)
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def assert_matches_sql(spark_df, sql: str, tables_dir: str, rel: float = 1e-6) -> int:
+    """Assert the Spark rows equal the SQL rows (as multisets); return the row count."""
+    got = spark_df.toPandas()
+    want = duckdb_result(sql, tables_dir)
+    columns = list(got.columns)
+    assert sorted(columns) == sorted(want.columns), (columns, list(want.columns))
+    g = sorted(_rows(got, columns), key=_sort_key)
+    w = sorted(_rows(want, columns), key=_sort_key)
+    assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from SQL"
+    for a, b in zip(g, w):
+        assert _close(a, b, rel), f"Spark row {a} != SQL row {b}"
+    return len(g)
