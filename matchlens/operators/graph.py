@@ -1,11 +1,11 @@
 """Iterative graph algorithms as DataFrame loops.
 
-Each iteration is a join of the edge table with the current vertex values
-and a grouped aggregate; the new values are persisted before the next
-iteration, and the lineage is cut with ``checkpoint()`` (written to the
-session's checkpoint folder) every few iterations so plans stay small.
-The loop stops on a convergence test computed by Spark, never by pulling
-vertex values to the driver.
+Each round is a join of the edge table with the current vertex values and a
+grouped aggregate, and reads the previous round's values exactly once, so
+several rounds chain lazily inside one Spark job. Every ``chunk`` rounds the
+values are written once as a table in the session's checkpoint folder and
+read back, which runs the chained rounds and cuts the lineage. Edge and vertex tables are persisted
+once so rounds never re-read the source tables.
 """
 
 from __future__ import annotations
@@ -14,97 +14,119 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.session import checkpoint_dir
+from matchlens.operators.lookups import bounded_broadcast
+from matchlens.session import checkpoint_dir, run_id
 
-CHECKPOINT_EVERY = 10
+CHUNK = 5
 
 
-def _persist(df: DataFrame, iteration: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
-    if iteration % every == 0:
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+def _keep(df: DataFrame) -> DataFrame:
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """Run ``df`` once into a table in the checkpoint folder and read it back (cuts lineage)."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/matchlens-rounds/{run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 300,
+    rel_tol: float = 1e-5,
+    max_rounds: int = 10_000,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     ``vertices`` has ``id``; ``edges`` has ``src``, ``dst`` and may repeat a
     pair (repeats add weight). Returns ``(id, score)`` with scores summing
-    to 1. Iterates until the L1 change between iterations is below ``tol``.
+    to 1, each within ``rel_tol`` (relative) of the exact fixed point.
+
+    With both teleport and dangling mass spread uniformly, the scores are
+    proportional to the solution of ``y = (1 - d) / N + d * P y`` where ``P``
+    holds only real out-links; so rounds need no global sum, and one
+    normalization at the end gives the scores. Rounds run in chunks of C;
+    since the round map contracts by ``d``, after a chunk from ``y_a`` to
+    ``y_b`` the error of ``y_b`` is at most ``d^C / (1 - d^C) * |y_b - y_a|``
+    (L1), and the loop stops once that is below the tolerance scaled by the
+    smallest possible score ``(1 - d) / N``.
     """
-    n = vertices.count()
+    nodes = _keep(vertices.select("id").distinct())
+    n = nodes.count()
     if n == 0:
-        return vertices.select("id", F.lit(None).cast("double").alias("score"))
+        return nodes.select("id", F.lit(None).cast("double").alias("score"))
     weights = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-    out_w = weights.groupBy("src").agg(F.sum("w").alias("w_total"))
-    links = weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    base = vertices.select("id").join(has_out, "id", "left").select(
-        "id", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = _persist(base.select("id", "has_out", F.lit(1.0 / n).alias("score")), 1)
-    # One aggregate per iteration returns both the convergence test and the
-    # dangling mass the next iteration spreads, so each plan refers to the
-    # previous values once.
-    dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    for it in range(2, max_iter + 2):
-        contrib = links.join(ranks.select(F.col("id").alias("src"), "score"), "src").groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("c")
-        )
-        spread = F.lit(damping * dangling / n)
-        new = base.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", "has_out",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0)) + spread).alias("score"),
-        )
-        new = _persist(new, it)
-        delta, dangling = new.join(ranks.select("id", F.col("score").alias("old")), "id").select(
-            F.sum(F.abs(F.col("score") - F.col("old"))),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
-        ).first()
-        ranks.unpersist()
-        ranks = new
-        if delta is None or delta < tol:
+    totals = weights.groupBy("src").agg(F.sum("w").alias("w_total"))
+    links = _keep(
+        weights.join(totals, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
+    )
+    teleport = F.lit((1.0 - damping) / n)
+    # Small graphs broadcast their (persisted, counted) node and link tables,
+    # leaving one shuffle per round; large ones fall back to shuffle joins.
+    link_side = bounded_broadcast(links)
+    node_side = bounded_broadcast(nodes)
+    factor = damping**CHUNK / (1.0 - damping**CHUNK)
+    bound = 0.5 * rel_tol * (1.0 - damping) / n
+    y = _written(nodes.select("id", teleport.alias("score")))
+    rounds = 0
+    while rounds < max_rounds:
+        start = y
+        for _ in range(CHUNK):
+            # One shuffle per round: each node's teleport share and its
+            # incoming contributions are summed by a single grouped aggregate.
+            contrib = y.withColumnRenamed("id", "src").join(link_side, "src").select(
+                F.col("dst").alias("id"), (F.lit(damping) * F.col("score") * F.col("p")).alias("score")
+            )
+            y = node_side.select("id", teleport.alias("score")).unionByName(contrib).groupBy("id").agg(
+                F.sum("score").alias("score")
+            )
+        y = _written(y)
+        rounds += CHUNK
+        moved = y.join(start.withColumnRenamed("score", "old"), "id").select(
+            F.sum(F.abs(F.col("score") - F.col("old")))
+        ).first()[0]
+        if moved is None or factor * moved <= bound:
             break
     links.unpersist()
-    return ranks.select("id", "score")
+    nodes.unpersist()
+    total = y.select(F.sum("score")).scalar()
+    return y.select("id", (F.col("score") / total).alias("score"))
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every vertex with the smallest vertex id reachable from it.
+def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Label every vertex with the smallest vertex id connected to it.
 
-    ``links`` has ``a`` and ``b`` (undirected). Min-label propagation: each
-    round a vertex takes the smallest label among itself and its neighbours;
-    it stops when no label changes. Returns ``(id, component)``.
+    ``links`` has ``a`` and ``b`` (undirected). Each round a vertex takes the
+    smallest label among itself and its neighbours (a self-loop per vertex
+    keeps its own label in the same join); after each chunk of rounds the
+    labels are compared with the previous chunk's and the loop stops when
+    nothing changed.
     """
-    undirected = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    undirected = undirected.where(F.col("a") != F.col("b")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _persist(vertices.select("id", F.col("id").alias("label")), 1, every=1)
-    for it in range(2, max_iter + 2):
-        offered = undirected.join(labels.select(F.col("id").alias("b"), "label"), "b").groupBy("a").agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(offered.withColumnRenamed("a", "id"), "id", "left").select(
-            "id",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label")).alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("_changed"),
-        )
-        # Each round reads the previous labels twice, so cut the lineage every round.
-        new = _persist(new, it, every=1)
-        changed = new.where("_changed").limit(1).count()
-        labels.unpersist()
-        labels = new.drop("_changed")
+    nodes = vertices.select("id").distinct()
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    selfs = nodes.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    adjacency = _keep(both.union(selfs).distinct())
+    labels = _written(nodes.select("id", F.col("id").alias("label")))
+    adjacency_side = bounded_broadcast(adjacency)
+    rounds = 0
+    while rounds < max_rounds:
+        current = labels
+        for _ in range(CHUNK):
+            current = current.withColumnRenamed("id", "b").join(adjacency_side, "b").groupBy(
+                F.col("a").alias("id")
+            ).agg(F.min("label").alias("label"))
+        current = _written(current)
+        rounds += CHUNK
+        changed = current.join(labels.withColumnRenamed("label", "old"), "id").where(
+            F.col("label") != F.col("old")
+        ).limit(1).count()
+        labels = current
         if changed == 0:
             break
-    undirected.unpersist()
+    adjacency.unpersist()
     return labels.select("id", F.col("label").alias("component"))

@@ -538,3 +538,85 @@ FROM x GROUP BY segment
 
 def run_barracks_vs_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return barracks_vs_duration(read_table(spark, tables_dir, "match_results"))
+
+
+# --------------------------------------------------------------------------
+# Shifts between game versions
+
+
+def assign_versions(matches: DataFrame, releases: DataFrame | None = None, period_days: int = 30) -> DataFrame:
+    """Add ``version``: the game version a match was played on.
+
+    With a ``releases`` table ``(version STRING, released_at BIGINT epoch s)``
+    a match takes the latest release at or before its start; without one,
+    versions are fixed ``period_days`` periods of start time, named by their
+    first day. The release table is one row per patch, so it is joined as a
+    size-checked broadcast on a coarse day key.
+    """
+    if releases is None:
+        period = F.lit(period_days * 86_400)
+        start = F.floor(F.col("start_time") / period) * period
+        return matches.withColumn("version", F.date_format(F.timestamp_seconds(start), "yyyy-MM-dd"))
+    from pyspark.sql import Window
+
+    from matchlens.operators.lookups import bounded_broadcast
+
+    ordered = releases.select("version", "released_at").withColumn(
+        "until", F.lead("released_at").over(Window.orderBy("released_at"))
+    )
+    joined = matches.join(
+        bounded_broadcast(ordered),
+        (F.col("start_time") >= F.col("released_at"))
+        & (F.col("until").isNull() | (F.col("start_time") < F.col("until"))),
+        "left",
+    )
+    return joined.drop("released_at", "until")
+
+
+def hero_rate_shift_by_version(
+    matches: DataFrame, heroes: DataFrame, releases: DataFrame | None = None, period_days: int = 30
+) -> DataFrame:
+    """Per hero and version: pick and win rates and their change from the previous version.
+
+    ``pick_rate`` is the hero's player entries per match of the version (all
+    segments, each match once), ``win_rate`` its share of entries won. The
+    shift columns compare with the hero's previous version that has games;
+    ``shift_rank`` ranks heroes within a version by the absolute pick-rate
+    shift, then the absolute win-rate shift.
+    """
+    from pyspark.sql import Window
+
+    base = match_rows(matches, ["start_time", "radiant_win"], ["hero_id"])
+    base = assign_versions(base, releases, period_days).where(F.col("version").isNotNull())
+    sizes = base.groupBy("version").agg(F.count(F.lit(1)).alias("n_matches"))
+    players = explode_players(base, ["hero_id"], keep=("match_id", "version", "radiant_win")).where(_known_hero())
+    per = players.groupBy("version", "hero_id").agg(
+        F.count(F.lit(1)).alias("n_picks"),
+        F.count_if(F.coalesce(won_at_position(F.col("pos")), F.lit(False))).alias("n_wins"),
+    )
+    rated = per.join(F.broadcast(sizes), "version").select(
+        "version", "hero_id", "n_picks",
+        (F.col("n_picks") / F.col("n_matches")).alias("pick_rate"),
+        (F.col("n_wins") / F.col("n_picks")).alias("win_rate"),
+    )
+    by_hero = Window.partitionBy("hero_id").orderBy("version")
+    shifted = rated.select(
+        "*",
+        F.lag("version").over(by_hero).alias("prev_version"),
+        (F.col("pick_rate") - F.lag("pick_rate").over(by_hero)).alias("pick_rate_shift"),
+        (F.col("win_rate") - F.lag("win_rate").over(by_hero)).alias("win_rate_shift"),
+    )
+    by_version = Window.partitionBy("version").orderBy(
+        F.desc_nulls_last(F.abs("pick_rate_shift")), F.desc_nulls_last(F.abs("win_rate_shift")), "hero_id"
+    )
+    ranked = shifted.withColumn("shift_rank", F.row_number().over(by_version).cast("int"))
+    return with_hero_names(ranked, heroes).select(
+        "version", "prev_version", "hero_id", "hero_name", "n_picks", "pick_rate", "win_rate",
+        "pick_rate_shift", "win_rate_shift", "shift_rank",
+    )
+
+
+def run_hero_rate_shift_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hero_rate_shift_by_version(
+        read_table(spark, tables_dir, "match_results"), read_table(spark, tables_dir, "heroes")
+    )
