@@ -27,7 +27,7 @@ def explode_players(
     """One row per player entry: ``keep`` columns, ``pos`` and the requested fields.
 
     ``df`` must already carry the pruned arrays made by :func:`player_fields`
-    (or the original ``players`` column, which is pruned here).
+    (or the ``players`` column itself, which is pruned here).
     """
     # arrays_zip names each struct field after its input column.
     names = [f"_{source}_{f}" if f"_{source}_{f}" in df.columns else f for f in fields]

@@ -48,7 +48,7 @@ def run_team_battles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_team_battles_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Battle times as the original detector reported them (defects included)."""
+    """Battle times as the legacy heap-based detector reported them (its defects included)."""
     return as_coded_battles(hero_death_times(read_table(spark, tables_dir, "combat_events")))
 
 

@@ -76,7 +76,7 @@ def as_int(name: str):
     return F.col(name).cast("int").alias(name)
 
 
-# DuckDB fragments used by the reference SQL of the jobs (tables are views
+# DuckDB fragments used by the cross-check SQL of the jobs (tables are views
 # named after the stored tables).
 DEDUP_MATCHES_SQL = """
   m AS (SELECT * EXCLUDE (provenance) FROM match_results

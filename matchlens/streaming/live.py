@@ -197,7 +197,7 @@ def run_stream_team_battles(
     return current.select(*[c.split()[0] for c in BATTLES_SCHEMA.split(", ")])
 
 
-def _reference_sql():
+def _cross_check_sql():
     from matchlens.plans.battles import TEAM_BATTLES_SQL
     from matchlens.plans.common import DEDUP_EVENTS_SQL, SEGMENTED_MATCHES_SQL
     from matchlens.plans.leaderboards import HERO_PICK_COUNTS_SQL
@@ -218,7 +218,7 @@ SELECT segment, type, count(*) AS n_events, count(DISTINCT match_id) AS n_replay
     }
 
 
-_SQL = _reference_sql()
+_SQL = _cross_check_sql()
 STREAM_HERO_PICK_COUNTS_SQL = _SQL["stream_hero_pick_counts"]
 DAILY_SEGMENT_VOLUME_SQL = _SQL["daily_segment_volume"]
 STREAM_COMBAT_TYPE_COUNTS_SQL = _SQL["stream_combat_type_counts"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchlens.plans import feed, leaderboards, models, records, replay_stats, teams
 from matchlens.sources.schemas import MATCH_RESULTS
 from matchlens.sources.tables import read_table
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 STAMP = dt.datetime(2026, 5, 1)
 
@@ -138,7 +138,7 @@ def test_balanced_sample_against_credit_loop(spark):
     assert sorted((r.match_id, r.segment) for r in got.collect()) == _credit_loop(spec)
 
 
-def test_balanced_sample_reference_case(spark):
+def test_balanced_sample_worked_case(spark):
     valid = [_player(1)] * 10
     invalid = [_player(1, leaver_status=None)] + [_player(1)] * 9
     rows = [
@@ -162,7 +162,7 @@ def test_balanced_sample_reference_case(spark):
         (teams, "team_head_to_head"), (feed, "balanced_replay_sample"),
     ],
 )
-def test_matches_reference_sql_on_odd_tables(spark, odd, module, name):
+def test_matches_cross_check_sql_on_odd_tables(spark, odd, module, name):
     df = getattr(module, f"run_{name}")(spark, odd)
     assert_matches_sql(df, getattr(module, f"{name.upper()}_SQL"), odd)
 

@@ -63,6 +63,6 @@ def test_ingest_pages_restart_never_duplicates(spark, sf001):
     out = ingest.run_ingest_match_pages(spark, tables, work)
     ids = [r.match_id for r in out.select("match_id").collect()]
     assert len(ids) == len(set(ids)) >= first
-    from tests.oracle import assert_matches_sql
+    from tests.sql_check import assert_matches_sql
 
     assert len(ids) == assert_matches_sql(out.drop("file_name").select("match_id"), "SELECT match_id FROM (" + ingest.INGEST_MATCH_PAGES_SQL + ")", sf001)
