@@ -48,8 +48,21 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per (segment, match_id, event_idx) of combat events."""
-    return events.dropDuplicates(EVENT_KEY)
+    """One row per (segment, match_id, event_idx) of combat events.
+
+    Event copies are identical rows, so the collapse is a ``distinct`` over
+    the selected columns: a hash aggregate keyed by the whole (pruned) row,
+    combined map-side, with no sort. The key must be among the columns.
+    """
+    missing = [c for c in EVENT_KEY if c not in events.columns]
+    if missing:
+        raise ValueError(f"event rows need their key columns; missing {missing}")
+    return events.distinct()
+
+
+def distinct_copies(rows: DataFrame) -> DataFrame:
+    """Collapse rows promised to be identical copies (decoder outputs, chat, headers)."""
+    return rows.distinct()
 
 
 def distinct_replays(replays: DataFrame) -> DataFrame:
