@@ -66,3 +66,27 @@ def test_ingest_pages_restart_never_duplicates(spark, sf001):
     from tests.sql_check import assert_matches_sql
 
     assert len(ids) == assert_matches_sql(out.drop("file_name").select("match_id"), "SELECT match_id FROM (" + ingest.INGEST_MATCH_PAGES_SQL + ")", sf001)
+
+
+def test_daily_volume_and_pick_counts_restart(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from matchlens.plans import leaderboards
+
+    tables, files = _landing(sf001, "match_results", 2, spark)
+    work_a = tempfile.mkdtemp(prefix="matchlens-stream-")
+    work_b = tempfile.mkdtemp(prefix="matchlens-stream-")
+    shutil.copy(files[0], f"{tables}/match_results.parquet/a.parquet")
+    live.run_daily_segment_volume(spark, tables, work_a)
+    live.run_stream_hero_pick_counts(spark, tables, work_b)
+    shutil.copy(files[1], f"{tables}/match_results.parquet/b.parquet")
+    shutil.copy(files[0], f"{tables}/match_results.parquet/a_again.parquet")
+    volume = live.run_daily_segment_volume(spark, tables, work_a)
+    picks = live.run_stream_hero_pick_counts(spark, tables, work_b)
+    want = leaderboards.hero_pick_counts(
+        read_table(spark, sf001, "match_results"), read_table(spark, sf001, "heroes")
+    ).select("segment", "hero_id", "n_picks")
+    assert sorted(picks.collect()) == sorted(want.collect())
+    assert volume.agg(F.sum("n_matches")).first()[0] == (
+        leaderboards.segment_matches(read_table(spark, sf001, "match_results")).count()
+    )
