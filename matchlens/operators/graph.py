@@ -98,35 +98,52 @@ def pagerank(
     return y.select("id", (F.col("score") / total).alias("score"))
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label every vertex with the smallest vertex id connected to it.
-
-    ``links`` has ``a`` and ``b`` (undirected). Each round a vertex takes the
-    smallest label among itself and its neighbours (a self-loop per vertex
-    keeps its own label in the same join); after each chunk of rounds the
-    labels are compared with the previous chunk's and the loop stops when
-    nothing changed.
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """Label every vertex with the smallest vertex id connected to it: ``(id, component)``.
+
+    ``links`` has ``a`` and ``b`` (undirected, repeats and self-links allowed).
+    See :func:`component_roots` for the method; vertices without a link are
+    their own component.
     """
-    nodes = vertices.select("id").distinct()
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    selfs = nodes.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    adjacency = _keep(both.union(selfs).distinct())
-    labels = _written(nodes.select("id", F.col("id").alias("label")))
-    adjacency_side = bounded_broadcast(adjacency)
-    rounds = 0
-    while rounds < max_rounds:
-        current = labels
-        for _ in range(CHUNK):
-            current = current.withColumnRenamed("id", "b").join(adjacency_side, "b").groupBy(
-                F.col("a").alias("id")
-            ).agg(F.min("label").alias("label"))
-        current = _written(current)
-        rounds += CHUNK
-        changed = current.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = current
-        if changed == 0:
+    roots = component_roots(links)
+    return vertices.select("id").distinct().join(roots, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """``(id, component)`` of every vertex that a link joins to a smaller one.
+
+    Alternates two rewrites until the links no longer change: each vertex
+    first hands its larger neighbours to its smallest neighbour, then does
+    the same with its smaller neighbours. Paths shorten exponentially, so the
+    number of rounds grows with the logarithm of the longest path. The loop
+    ends only at the fixed point, where every link leads straight to the
+    smallest vertex of its component. Each round is written once, which cuts
+    the lineage; a vertex with very many links is reduced by partial
+    aggregates and never gathered in one task.
+    """
+    hi, lo = F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")
+    stars = _written(links.where(F.col("a") != F.col("b")).select(hi, lo).distinct())
+    mark = _fingerprint(stars)
+    while mark[0]:
+        both = stars.union(stars.select("u", "v"))
+        least = both.groupBy("v").agg(F.min("u").alias("m"))
+        # Larger neighbours of v move to the smallest vertex that v knows.
+        moved = both.where(F.col("u") > F.col("v")).join(least, "v").select(
+            F.col("u").alias("v"), F.least("m", "v").alias("u")
+        ).distinct()
+        lowest = moved.groupBy("v").agg(F.min("u").alias("m"))
+        rest = moved.join(lowest, "v").where(F.col("u") != F.col("m")).select(
+            F.col("u").alias("v"), F.col("m").alias("u")
+        )
+        stars = _written(rest.union(lowest).distinct())
+        before, mark = mark, _fingerprint(stars)
+        if mark == before:
             break
-    adjacency.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+    return stars.select(F.col("v").alias("id"), F.col("u").alias("component"))
+
+
+def _fingerprint(pairs: DataFrame) -> tuple:
+    """Row count and an order-free checksum, to tell whether a round changed anything."""
+    return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(20,0)"))).first())

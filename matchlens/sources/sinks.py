@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from matchlens.session import run_id, workspace
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -83,11 +85,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a result once into the working folder and read it back.
 
     Cuts the lineage, so side outputs (reports) and the caller's own actions
-    reuse the stored rows instead of recomputing the query.
+    reuse the stored rows instead of recomputing the query. The shuffle files
+    behind the write are released as soon as the table is committed, so a job
+    of several steps needs the disk of its largest step, not of their sum.
     """
     spark = df.sparkSession
     path = workspace(spark, "results", name, run_id())
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    try:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
