@@ -7,9 +7,9 @@ overlapping repeated windows merge into maximal intervals.
 
 How it runs: a task first drops the windows that it has already seen itself,
 so a passage shared by a third of the corpus leaves each batch of rows once.
-What remains is dealt out by hash range as packed byte arrays (about ten
-bytes a window), and each range is sorted on its own. Only the starts of
-repeated windows travel back to the documents.
+What remains is dealt out in parts as packed byte arrays (about ten bytes a
+window), equal windows to the same part, and each part is sorted on its own.
+Only the starts of repeated windows travel back to the documents.
 """
 
 from __future__ import annotations
@@ -50,17 +50,33 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed((total[width:] - total[:-width]) * inverse)
 
 
-def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word and hash of every window of the batch."""
+def anchors(words: np.ndarray, width: int) -> np.ndarray:
+    """For each window the least hash of its three-word phrases.
+
+    Equal windows have equal anchors, and neighbouring windows mostly share
+    theirs, so dealing windows out by anchor keeps runs of them together.
+    """
+    least, have, want = window_hashes(words, min(3, width)), 1, width - min(3, width) + 1
+    while have < want:
+        step = min(have, want - have)
+        least = np.minimum(least[:-step], least[step:])
+        have += step
+    return least
+
+
+def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """Row, first word, hash and anchor of every window of the batch."""
     found, row = [], 0
     for part in slices(batch, "text"):
         words = split_words(part.column("text"))
-        hashes = window_hashes(word_hashes(words), width)
+        own = word_hashes(words)
+        hashes = window_hashes(own, width)
         counts = np.diff(words.first)
         rows = np.repeat(np.arange(len(counts)), counts)
         start = np.arange(len(rows)) - words.first[rows]
         inside = np.flatnonzero(rows[: len(hashes)] == rows[width - 1 :]) if len(hashes) else []
-        found.append((rows[inside] + row, start[inside].astype(np.uint32), hashes[inside]))
+        near = anchors(own, width)[inside] if len(hashes) else hashes
+        found.append((rows[inside] + row, start[inside].astype(np.uint32), hashes[inside], near))
         row += part.num_rows
     return tuple(np.concatenate(x) for x in zip(*found))
 
@@ -85,7 +101,7 @@ def _first_in_batch(width: int, parts: int):
             batch = batch.sort_by("doc_id")
             if not batch.num_rows:
                 continue
-            rows, start, hashes = _windows(batch, width)
+            rows, start, hashes, near = _windows(batch, width)
             if not len(rows):
                 continue
             ids = batch.column("doc_id").to_numpy()[rows]
@@ -96,7 +112,7 @@ def _first_in_batch(width: int, parts: int):
             # Windows seen earlier in this batch are settled: they travel without a hash.
             if again.any():
                 out.append(_block(int(ids[0] % parts), ids[again], start[again], hashes[:0]))
-            part = (hashes >> np.uint64(32)) % np.uint64(parts)
+            part = mixed(near) % np.uint64(parts)
             part[again] = parts
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(parts + 1))
@@ -109,7 +125,7 @@ def _first_in_batch(width: int, parts: int):
 
 
 def _later_windows(group: pa.Table) -> pa.Table:
-    """Of one hash range: the starts of windows that are not the earliest of their hash, by document."""
+    """Of one part: the starts of windows that are not the earliest of their hash, by document."""
     ids, starts, hashes, settled = [], [], [], []
     for row in group.to_pylist():
         n = unpacked(row["n"], "u4")
@@ -139,11 +155,11 @@ def _later_windows(group: pa.Table) -> pa.Table:
 def repeated_windows(docs: DataFrame, width: int = 20, parts: int | None = None) -> DataFrame:
     """``(doc_id, starts)``: first words of windows whose words also start earlier in the corpus.
 
-    A document can have several rows, one per hash range. ``parts`` is the
-    number of hash ranges; by default two per shuffle partition.
+    A document can have several rows, one per part. By default there are two
+    parts per shuffle partition, and 64 at least.
     """
     spark = docs.sparkSession
-    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or max(64, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     windows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _first_in_batch(width, parts), WINDOWS
     )
