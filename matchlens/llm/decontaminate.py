@@ -19,6 +19,7 @@ from matchlens.llm.text import read_corpus
 WIDTH = 10
 #: Characters between words, before and after lower-casing.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words of a document that are handled as one row.
 CHUNK = 2000
@@ -27,8 +28,10 @@ BROADCAST_WINDOWS = 1_000_000
 
 
 def words_of(text: str) -> Column:
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.array_remove(F.split(lowered, GAP), "")
+    """Lower-cased words; only the letters A to Z change, so plain lower() serves ASCII texts alone."""
+    plain = F.length(text) == F.octet_length(text)
+    lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), GAP), "")
 
 
 def windows_in(words: Column, width: int, most: int | None = None) -> Column:
@@ -114,7 +117,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
     """
     spans = contaminated_spans(docs, benchmark, width)
     counted = with_key(docs.select("doc_id", "text")).select(
-        "doc_id", "text_hash", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words")
+        "doc_id", "text_hash", F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), ANY_GAP), "")).cast("long").alias("n_words")
     )
     joined = _matched(counted, spans, "left")
     hit = F.coalesce(_covered(F.col("b.spans")), F.lit(0)).cast("long")

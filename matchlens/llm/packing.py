@@ -175,11 +175,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, with_
                 own, steps = np.flatnonzero(length == n), table.value[n]
                 step = steps[np.searchsorted(steps[:, 0], rank[own], "right") - 1]
                 sequence[own], offset[own] = step[:, 1] + rank[own] - step[:, 0], step[:, 2]
-            kept = batch.select(["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(sequence), pa.array(offset), *[batch.column("ids")] * with_ids],
-                [*kept.schema.names, "sequence_id", "offset", *["ids"] * with_ids],
-            )
+            found = batch.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+            yield found.select(["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids])
 
     ranked = pieces.join(bases, ["task", "length"]).withColumn("rank", F.col("base") + F.col("place"))
     return ranked.drop("task", "place", "base").mapInArrow(

@@ -82,24 +82,24 @@ def _logistic(votes: np.ndarray, target: np.ndarray, steps: int = 1000, decay: f
     return w[:-1], float(w[-1])
 
 
-def fit(texts: list[set[str]], toxic: np.ndarray, most: int = 400) -> Model:
-    """Fit on the terms of each text and its 0/1 label; ``most`` bounds the number of voters."""
+def fit(texts: list[str], toxic: np.ndarray, most: int = 400) -> Model:
+    """Fit on texts and their 0/1 labels; ``most`` bounds the number of voters."""
     if not len(toxic) or not toxic.any() or toxic.all():
         return Model({}, 4.0 if len(toxic) and toxic.all() else -4.0)
     where: dict[str, list[int]] = defaultdict(list)
     for i in np.flatnonzero(toxic):
-        for t in sorted(texts[i]):
+        for t in sorted(terms(texts[i])):
             where[t].append(i)
     # Terms of exactly the same toxic texts are one voter, most often a copied passage.
     bad = {tuple(rows): t for t, rows in sorted(where.items(), reverse=True) if len(rows) >= SUPPORT}
     support = {t: len(rows) for rows, t in bad.items()}
-    good = Counter(t for own, y in zip(texts, toxic) if not y for t in own & support.keys())
+    good = Counter(t for text, y in zip(texts, toxic) if not y for t in terms(text) & support.keys())
     chosen = [t for t, n in support.items() if n >= PRECISION * (n + good[t])]
     chosen = sorted(chosen, key=lambda t: (good[t] - support[t], t))[:most]
     place = {t: i for i, t in enumerate(chosen)}
     votes = np.zeros((len(texts), len(chosen)), np.float32)
-    for row, own in zip(votes, texts):
-        row[[place[t] for t in own & place.keys()]] = 1
+    for row, text in zip(votes, texts):
+        row[[place[t] for t in terms(text) & place.keys()]] = 1
     weights, bias = _logistic(votes, label_model(votes, np.where(toxic, 0.95, 0.05)))
     return Model({t: float(w) for t, w in zip(chosen, weights)}, bias)
 
@@ -111,12 +111,12 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Model:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [" ".join(set(LETTERS.findall((t.as_py() or "").lower()))) for t in batch.column("text")]
+            own = [" ".join(sorted(set(LETTERS.findall((t.as_py() or "").lower())))) for t in batch.column("text")]
             yield batch.set_column(0, "text", pa.array(own, pa.string()))
 
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
-    rows_ = found.mapInArrow(words, "text STRING, toxic INT").distinct().orderBy("text").toPandas()
-    return fit([terms(t) for t in rows_["text"]], rows_["toxic"].to_numpy() == 1)
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
+    found = marked.mapInArrow(words, "text STRING, toxic INT").distinct().orderBy("text").toPandas()
+    return fit(list(found["text"]), found["toxic"].to_numpy() == 1)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:

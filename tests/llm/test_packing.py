@@ -38,6 +38,7 @@ def test_round_trip(spark):
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(0, texts[0], 1)]
     docs = frame(spark, rows, "doc_id LONG, text STRING, length INT")
     packed = pack_documents(docs, default_vocabulary(), with_ids=True).collect()
+    assert pack_documents(docs, default_vocabulary()).count() == len(packed)
     sequences, documents = defaultdict(list), defaultdict(list)
     for r in packed:
         sequences[r.sequence_id].append((r.offset, r.length))
