@@ -39,7 +39,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-5,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -73,8 +72,7 @@ def pagerank(
     factor = damping**CHUNK / (1.0 - damping**CHUNK)
     bound = 0.5 * rel_tol * (1.0 - damping) / n
     y = _written(nodes.select("id", teleport.alias("score")))
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         start = y
         for _ in range(CHUNK):
             # One shuffle per round: each node's teleport share and its
@@ -86,7 +84,6 @@ def pagerank(
                 F.sum("score").alias("score")
             )
         y = _written(y)
-        rounds += CHUNK
         moved = y.join(start.withColumnRenamed("score", "old"), "id").select(
             F.sum(F.abs(F.col("score") - F.col("old")))
         ).first()[0]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators.battles import as_coded_battles, detect_battles, hero_death_events
+from matchlens.operators.battles import detect_battles, hero_death_events
 from matchlens.plans.common import DEDUP_EVENTS_SQL, DEDUP_MATCHES_SQL, events_of, match_rows
 from matchlens.sources.sinks import format_line, materialize, write_report
 from matchlens.sources.tables import read_table
@@ -47,11 +47,6 @@ def run_team_battles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_battles(read_table(spark, tables_dir, "combat_events"))
 
 
-def run_team_battles_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Battle times as the legacy heap-based detector reported them (its defects included)."""
-    return as_coded_battles(hero_death_times(read_table(spark, tables_dir, "combat_events")))
-
-
 def team_battle_summary(battles: DataFrame) -> DataFrame:
     """Per segment, over replays with battles: mean first-battle minute and mean battle count."""
     per_replay = battles.groupBy("segment", "match_id").agg(

@@ -8,6 +8,8 @@ scored rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -27,6 +29,11 @@ GOLD_SHARE_MODEL = "gold_share_win"
 SCORED_SLICE = 1000
 
 
+def _model_of(name: str, tables_dir: str) -> str:
+    """A model is saved under the tables it was fitted on, so others never score with it."""
+    return f"{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _model_dir(spark: SparkSession, name: str) -> str:
     return workspace(spark, "models", name)
 
@@ -88,7 +95,7 @@ def run_first_blood_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save the model (a new version replaces the old), report n, slope, intercept, RMSE."""
     rows = first_blood_rows(read_table(spark, tables_dir, "match_results")).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_first_blood(rows)
-    save_model(model, spark, FIRST_BLOOD_MODEL)
+    save_model(model, spark, _model_of(FIRST_BLOOD_MODEL, tables_dir))
     metrics = rmse(model.transform(_features(rows)))
     out = metrics.select(
         "n_rows",
@@ -112,10 +119,10 @@ SELECT n_rows, slope, intercept, (SELECT sqrt(avg(power(intercept + slope * x -
 
 def run_first_blood_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the matches with the smallest ids with the saved model; RMSE is a side table."""
-    path = latest_model_path(spark, FIRST_BLOOD_MODEL)
+    path = latest_model_path(spark, _model_of(FIRST_BLOOD_MODEL, tables_dir))
     if path is None:
         run_first_blood_fit(spark, tables_dir)
-        path = latest_model_path(spark, FIRST_BLOOD_MODEL)
+        path = latest_model_path(spark, _model_of(FIRST_BLOOD_MODEL, tables_dir))
     model = LinearRegressionModel.load(path)
     rows = first_blood_rows(read_table(spark, tables_dir, "match_results"))
     head = rows.orderBy("match_id").limit(SCORED_SLICE)

@@ -556,23 +556,23 @@ SELECT match_id, match_seq_num, stored_at::TIMESTAMP AS stored_at, n_copies FROM
 def duplicate_stored_matches(matches: DataFrame) -> DataFrame:
     """Matches stored more than once, when each copy was stored, and whether they agree.
 
-    Copies agree when a 96-bit content hash of every non-provenance column
-    is the same across them; one grouped pass with map-side combining.
+    Copies agree when a digest of all columns but the provenance is the same
+    across them. The digest covers the columns written out with their names
+    and nulls, so a null differs from an empty list or a shifted value. One
+    grouped pass with map-side combining.
     """
-    content = [c for c in matches.columns if c != "provenance"]
-    h64 = F.xxhash64(*content)
-    h32 = F.hash(*content)
+    content = F.struct(*[c for c in matches.columns if c != "provenance"])
+    digest = F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256)
     start = F.array_min(F.col("provenance.start"))
     grouped = matches.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("n_copies"),
         F.min(start).alias("first_stored"),
         F.max(start).alias("last_stored"),
-        F.min(h64).alias("_h1"), F.max(h64).alias("_h2"),
-        F.min(h32).alias("_h3"), F.max(h32).alias("_h4"),
+        F.min(digest).alias("_least"), F.max(digest).alias("_most"),
     )
     return grouped.where(F.col("n_copies") >= 2).select(
         "match_id", "n_copies", "first_stored", "last_stored",
-        ((F.col("_h1") == F.col("_h2")) & (F.col("_h3") == F.col("_h4"))).alias("same_content"),
+        (F.col("_least") == F.col("_most")).alias("same_content"),
     )
 
 

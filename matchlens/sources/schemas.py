@@ -38,7 +38,8 @@ MATCH_RESULTS = _MATCH_FIELDS + f", provenance {PROVENANCE}"
 
 # Body of a landed API page; its match objects are stored matches without
 # provenance.
-PAGE_BODY = f"result STRUCT<status: INT, matches: ARRAY<STRUCT<{_MATCH_FIELDS}>>>"
+#: One element of an API page; some pages write the id as text.
+PAGE_MATCH = f"STRUCT<{_MATCH_FIELDS}>".replace("match_id BIGINT", "match_id STRING", 1)
 
 HEROES = "hero_id INT, name STRING"
 

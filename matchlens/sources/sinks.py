@@ -81,6 +81,14 @@ def read_published(
     return reader.load(path)
 
 
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All committed folders of a table to which every run appends one."""
+    paths = committed_versions(spark, table_dir)
+    if not paths:
+        raise FileNotFoundError(f"no committed version under {table_dir}")
+    return spark.read.option("basePath", table_dir).parquet(*paths).drop("v")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a result once into the working folder and read it back.
 

@@ -2,17 +2,17 @@
 
 The pages stream is read with a fixed schema. Each micro-batch:
 
-1. parses its pages; unusable ones go to a quarantine table with a reason;
+1. parses its pages; unusable ones, and those with a match that has no id,
+   go to a quarantine table with a reason;
 2. keeps, per match_id, the copy from the earliest landed page (then the
    smallest file name) within the batch;
-3. anti-joins against the match ids already stored by earlier batches, so a
-   page landed again or a rerun page adds nothing;
-4. attaches one provenance entry and appends the rows as that batch's
+3. attaches one provenance entry and appends the rows as that batch's
    committed folder of the match table.
 
-A replayed batch (after a stop) is skipped if it already committed, so a
-restart from the checkpoint never stores a match twice. Pages are assumed
-to land in order; a copy landing after a match is stored is not swapped in.
+A batch never reads what earlier ones stored. :func:`stored_matches` reads the
+table with one row per match, by the same rule across all batches, so the
+order in which pages arrive does not matter. A replayed batch (after a stop)
+is skipped if it already committed.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from matchlens.streaming.sink import batch_committed, committed_attempts
 from matchlens.streaming.sources import stream_table
 
 MATCH_COLUMNS = [f.split()[0] for f in _MATCH_FIELDS.split(", ") if not f.startswith(("ARRAY", "STRUCT"))]
+NO_ID = "match without id"
 OUTPUT_COLUMNS = [
     "match_id", "match_seq_num", "start_time", "duration", "radiant_win", "lobby_type", "leagueid",
     "n_players", "file_name",
@@ -50,11 +51,19 @@ def _matches_of_batch(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _stored_ids(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def stored_matches(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The match table: of each match the copy from the page that landed first.
+
+    Batches only append, so a page that arrives late can still supply the
+    copy that counts; which one does is settled here.
+    """
     paths = committed_attempts(spark, table_dir)
     if not paths:
         return None
-    return spark.read.parquet(*paths).select("match_id")
+    rows = spark.read.parquet(*paths)
+    copy = F.struct(*[c for c in rows.columns if c != "match_id"])
+    best = rows.groupBy("match_id").agg(F.min_by(copy, F.struct("landed_at", "file_name")).alias("copy"))
+    return best.select("match_id", "copy.*")
 
 
 def page_batch_writer(table_dir: str, quarantine_dir: str, started: dt.datetime):
@@ -65,12 +74,10 @@ def page_batch_writer(table_dir: str, quarantine_dir: str, started: dt.datetime)
         parsed = parse_pages(batch.select("file_name", "landed_at", "body"))
         attempt = run_id()
         bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "landed_at", "reason")
+        unnamed = page_matches(parsed).where(F.col("m.match_id").isNull())
+        bad = bad.union(unnamed.select("file_name", "landed_at", F.lit(NO_ID)))
         bad.write.mode("errorifexists").parquet(f"{quarantine_dir}/batch_id={batch_id:012d}/attempt={attempt}")
-        fresh = _matches_of_batch(parsed)
-        stored = _stored_ids(spark, table_dir)
-        if stored is not None:
-            fresh = fresh.join(stored, "match_id", "left_anti")
-        rows = with_provenance(fresh, "ingest_match_pages", started)
+        rows = with_provenance(_matches_of_batch(parsed), "ingest_match_pages", started)
         rows.write.mode("errorifexists").parquet(f"{table_dir}/batch_id={batch_id:012d}/attempt={attempt}")
 
     return write
@@ -81,7 +88,7 @@ def run_ingest_match_pages(
 ) -> DataFrame:
     """Drain the landed pages into the match table and return what it holds."""
     work = work_dir or workspace(spark, "streams", "ingest_match_pages", run_id())
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     pages = stream_table(spark, tables_dir, "match_pages", max_files_per_trigger)
     query = (
         pages.writeStream.option("checkpointLocation", f"{work}/checkpoint")
@@ -90,13 +97,12 @@ def run_ingest_match_pages(
         .start()
     )
     query.awaitTermination()
-    paths = committed_attempts(spark, f"{work}/matches")
-    if not paths:
+    stored = stored_matches(spark, f"{work}/matches")
+    if stored is None:
         return spark.createDataFrame(
             [], "match_id BIGINT, match_seq_num BIGINT, start_time BIGINT, duration INT, radiant_win BOOLEAN, "
             "lobby_type INT, leagueid INT, n_players INT, file_name STRING"
         )
-    stored = spark.read.parquet(*paths)
     return stored.select(
         *[c for c in OUTPUT_COLUMNS if c not in ("n_players", "file_name")],
         n_players(F.struct(F.col("players").alias("players"))).alias("n_players"),

@@ -74,7 +74,7 @@ def daily_volume_stream(matches: DataFrame) -> DataFrame:
         ["match_id"]
     )
     rows = rows.withColumn("segment", F.explode(segments_of_match())).withColumn(
-        "day", F.to_date(F.timestamp_seconds("start_time"))
+        "day", F.date_from_unix_date(F.floor(F.col("start_time") / 86_400).cast("int"))
     )
     return rows.groupBy("day", "segment").agg(
         F.count(F.lit(1)).alias("n_matches"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import segments_of_match, unit_name
 from matchlens.operators.battles import (
-    _as_coded_emits,
     battles_in_sorted_times,
     detect_battles,
 )
@@ -93,13 +92,6 @@ def test_battles_against_brute_force(spark):
         assert got.get(match, []) == battles
 
 
-def test_as_coded_trace():
-    assert _as_coded_emits([100, 110, 400], 180) == [400]
-    assert _as_coded_emits([100, 110, 120, 130, 400], 180) == [400]
-    assert _as_coded_emits([100, 400], 180) == []
-    assert _as_coded_emits([100, 110, 120, 130], 180) == []
-
-
 def _brute_life(records):
     state, out = 2, []
     for seq, op, ls in records:
@@ -160,13 +152,3 @@ def test_provenance_elapsed(spark):
     row = with_provenance(spark.range(1), "job", start, end).first()
     assert row.provenance[0].elapsed_ms == 1500
     assert row.provenance[0].name == "job"
-
-
-def test_as_coded_handles_replays_without_battles(spark):
-    from matchlens.operators.battles import as_coded_battles
-
-    rows = [("public", 1, 0, 100.0), ("public", 1, 1, 400.0), ("public", 2, 0, 100.0), ("public", 2, 1, 110.0),
-            ("public", 2, 2, 400.0)]
-    df = spark.createDataFrame(rows, "segment STRING, match_id BIGINT, event_idx BIGINT, time DOUBLE")
-    got = [(r.match_id, r.battle_no, r.start_time) for r in as_coded_battles(df).collect()]
-    assert got == [(2, 1, 400.0)]
