@@ -27,6 +27,8 @@ from matchlens.sources.sinks import materialize
 #: Odd multiplier of the window hash and its inverse modulo 2**64.
 STEP = 0xD1342543DE82EF95
 BACK = pow(STEP, -1, 1 << 64)
+#: Bytes of text whose windows are compared before they leave the task.
+RUN = 8 << 20
 WINDOWS = "part INT, doc_id BINARY, n BINARY, start BINARY, hash BINARY"
 
 
@@ -97,10 +99,7 @@ def _first_in_batch(width: int, parts: int):
     schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("doc_id", "n", "start", "hash"))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("doc_id")
-            if not batch.num_rows:
-                continue
+        for batch in (part.sort_by("doc_id") for whole in batches for part in slices(whole, "text", RUN)):
             rows, start, hashes, near = _windows(batch, width)
             if not len(rows):
                 continue
