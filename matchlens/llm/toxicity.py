@@ -74,9 +74,11 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 50) -> np.nd
 def _logistic(votes: np.ndarray, target: np.ndarray, steps: int = 1000, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias by gradient descent with per-weight step sizes (Adam)."""
     x = np.hstack([votes, np.ones((len(votes), 1), votes.dtype)])
-    w, m, v = np.zeros(x.shape[1]), 0.0, 0.0
+    # One type throughout: mixed types would copy the whole matrix in every step.
+    target, w, m, v = target.astype(x.dtype), np.zeros(x.shape[1], x.dtype), 0.0, 0.0
+    shrink = np.append(np.full(len(w) - 1, decay), 0).astype(x.dtype)
     for t in range(1, steps + 1):
-        g = x.T @ (1 / (1 + np.exp(-x @ w)) - target) / len(x) + decay * np.append(w[:-1], 0)
+        g = x.T @ (1 / (1 + np.exp(-x @ w)) - target) / len(x) + shrink * w
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w = w - 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
     return w[:-1], float(w[-1])
