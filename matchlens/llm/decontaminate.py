@@ -21,8 +21,6 @@ WIDTH = 10
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANY_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Words of a document that are handled as one row.
-CHUNK = 2000
 #: Distinct benchmark windows that are broadcast at most (about 200 bytes each); more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -34,12 +32,11 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), GAP), "")
 
 
-def windows_in(words: Column, width: int, most: int | None = None) -> Column:
-    """``struct(at, window)`` for each run of ``width`` words, starting at the first ``most`` words."""
+def windows_in(words: Column, width: int) -> Column:
+    """Each run of ``width`` words."""
     count = F.size(words) - width + 1
-    count = F.least(count, F.lit(most)) if most else count
-    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.slice(words, i + 1, width).alias("window")))
+    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.slice(words, i, width))
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -50,7 +47,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("string"), words_of("text").alias("words"))
     words = F.col("words")
-    found = F.when(F.size(words) >= width, F.transform(windows_in(words, width), lambda w: w["window"])).otherwise(F.array(words))
+    found = F.when(F.size(words) >= width, windows_in(words, width)).otherwise(F.array(words))
     return (
         items.where(F.size("words") > 0)
         .select("item_id", F.explode(found).alias("window"))
@@ -72,25 +69,24 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
     windows = benchmark_windows(benchmark, width)
     sizes = windows.groupBy("n").count().collect()
     few = sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS
-    words = F.col("words")
-    # Chunks overlap by a window less one word, so each window starts in exactly one of them.
-    chunks = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(CHUNK)),
-        lambda at: F.struct(at.alias("at"), F.slice(words, at + 1, CHUNK + width - 1).alias("words")),
-    )
-    rows = with_key(docs.select("doc_id", "text")).select("doc_id", "text_hash", words_of("text").alias("words"))
-    rows = rows.select("doc_id", "text_hash", F.explode(chunks).alias("chunk"))
-    every = [windows_in(F.col("chunk.words"), r.n, CHUNK) for r in sizes]
-    found = (F.concat(*every) if len(every) > 1 else every[0]) if every else windows_in(F.col("chunk.words"), width)
-    seen = rows.select("doc_id", "text_hash", F.col("chunk.at").alias("chunk_at"), F.explode(found).alias("w")).select(
-        "doc_id", "text_hash", (F.col("chunk_at") + F.col("w.at")).alias("start"),
-        F.col("w.window").alias("words"), F.xxhash64("w.window").alias("hash"),
-    )
-    # Compared word by word, so that the join itself needs only the hash as its key.
-    equal = (F.size("words") == F.col("n")) & F.forall(
-        F.zip_with("words", "window", lambda a, b: a == b), lambda same: F.coalesce(same, F.lit(False))
+    lengths = F.array(*[F.lit(r.n) for r in sizes]) if sizes else F.array().cast("array<int>")
+    last = F.size("words") - min((r.n for r in sizes), default=width)
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    # Without lambda functions all of this compiles into one loop, in which a window is only a view of its text's words.
+    seen = (
+        with_key(docs.select("doc_id", "text")).select("doc_id", "text_hash", words_of("text").alias("words"))
+        .select("*", F.explode(starts).alias("start"))
+        .select("*", F.explode(lengths).alias("long"))
+        .where("start + long <= size(words)")
     )
-    hits = seen.join(F.broadcast(windows) if few else windows, "hash").where(equal)
+    if few:
+        # The benchmark's own length in the comparison keeps the words out of the join's key.
+        same = F.slice("words", F.col("start") + 1, F.col("n")) == F.col("window")
+        found = F.xxhash64(F.slice("words", F.col("start") + 1, F.col("long"))) == F.col("hash")
+        hits = seen.join(F.broadcast(windows), found & same)
+    else:
+        own = seen.select("doc_id", "text_hash", "start", F.slice("words", F.col("start") + 1, F.col("long")).alias("window"))
+        hits = own.join(windows, "window")
     return hits.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct("start", "n"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),

@@ -41,7 +41,6 @@ def sample():
 
 
 def test_matches_direct_search(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "CHUNK", 16)
     texts, items = sample()
     docs, bench = frame(spark, list(enumerate(texts))), frame(spark, items, "item_id LONG, text STRING")
     want = {i: by_hand(t, items) for i, t in enumerate(texts)}
