@@ -1,12 +1,11 @@
 """Results kept up to date as stored matches and combat events arrive.
 
 Each job is a Structured Streaming query over the stored table's folder.
-Arrival order does not matter and late copies count once: the stream
-keeps the keys it has seen in its state store (checkpointed with the
-query, so a restart resumes where it stopped). Aggregates run in update
-mode; every micro-batch's output goes to a batch sink (see
-:mod:`matchlens.streaming.sink`) and the current result is each key's
-newest row, or the sum of per-batch deltas.
+Arrival order does not matter and late copies count once; a restart resumes
+from the query's checkpoint. Every micro-batch's output goes to a batch sink
+(see :mod:`matchlens.streaming.sink`), and reading the sink gives the current
+result: match jobs settle there which stored copy of a match counts, event
+jobs keep the keys they have seen in their state store.
 
 State grows with the number of distinct keys kept for deduplication; on
 a cluster set ``spark.sql.streaming.stateStore.providerClass`` to the
@@ -20,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from matchlens.functions.columns import segments_of_match
 from matchlens.operators.battles import BATTLES_SCHEMA, battles_in_sorted_times, hero_death_events
+from matchlens.operators.dedupe import distinct_matches, stored_order
+from matchlens.operators.segments import with_segments
 from matchlens.session import run_id, workspace
-from matchlens.streaming.sink import batch_writer, latest_per_key, read_batches
+from matchlens.streaming.sink import batch_writer, read_batches
 from matchlens.streaming.sources import stream_table
 
 
@@ -47,36 +47,42 @@ def _drain(stream: DataFrame, work_dir: str, name: str, output_mode: str, transf
 # Hero play counts and daily volume
 
 
-def hero_pick_count_stream(matches: DataFrame) -> DataFrame:
-    """Streaming (segment, hero_id, n_picks) over full human matches, each match once."""
-    rows = matches.select(
-        "match_id", "leagueid", "lobby_type", "human_players", F.col("players.hero_id").alias("heroes")
-    ).dropDuplicates(["match_id"])
-    rows = rows.where(F.col("human_players") == 10).withColumn("segment", F.explode(segments_of_match()))
-    heroes = rows.select("segment", F.explode("heroes").alias("hero_id")).where(F.col("hero_id").isNotNull())
-    return heroes.groupBy("segment", "hero_id").agg(F.count(F.lit(1)).alias("n_picks"))
+def _settled_matches(
+    spark: SparkSession, tables_dir: str, name: str, columns: list, work_dir: str | None, max_files_per_trigger: int | None
+) -> DataFrame:
+    """Drain the stored-match stream into ``columns`` of each match's earliest stored copy.
+
+    A batch stores its own earliest copies, and reading settles which copy of
+    a match counts, so the result does not depend on the order of arrival.
+    """
+    work = _work_dir(spark, name, work_dir)
+    rows = stream_table(spark, tables_dir, "match_results", max_files_per_trigger).select(
+        "match_id", "leagueid", "lobby_type", *columns, stored_order().alias("_stored")
+    )
+
+    def earliest(batch: DataFrame, _batch_id: int) -> DataFrame:
+        whole = F.struct(*batch.columns)
+        return batch.groupBy("match_id").agg(F.min_by(whole, "_stored").alias("kept")).select("kept.*")
+
+    _drain(rows, work, name, "append", earliest)
+    return distinct_matches(read_batches(spark, f"{work}/sink", rows.schema).drop("batch_id"))
 
 
 def run_stream_hero_pick_counts(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Drain the stored-match stream into the per-segment hero play counts."""
-    work = _work_dir(spark, "stream_hero_pick_counts", work_dir)
-    stream = hero_pick_count_stream(stream_table(spark, tables_dir, "match_results", max_files_per_trigger))
-    _drain(stream, work, "stream_hero_pick_counts", "update")
-    batches = read_batches(spark, f"{work}/sink", "segment STRING, hero_id INT, n_picks BIGINT")
-    return latest_per_key(batches, ["segment", "hero_id"])
-
-
-def daily_volume_stream(matches: DataFrame) -> DataFrame:
-    """Streaming (day, segment, n_matches, total_duration_s), each match once, by start day."""
-    rows = matches.select("match_id", "leagueid", "lobby_type", "start_time", "duration").dropDuplicates(
-        ["match_id"]
-    )
-    rows = rows.withColumn("segment", F.explode(segments_of_match())).withColumn(
-        "day", F.date_from_unix_date(F.floor(F.col("start_time") / 86_400).cast("int"))
-    )
-    return rows.groupBy("day", "segment").agg(
+    """Hero play counts per segment over full human matches, kept from the stream."""
+    columns = ["human_players", F.col("players.hero_id").alias("heroes")]
+    matches = _settled_matches(spark, tables_dir, "stream_hero_pick_counts", columns, work_dir, max_files_per_trigger)
+    rows = with_segments(matches.where(F.col("human_players") == 10))
+    heroes = rows.select("segment", F.explode("heroes").alias("hero_id")).where(F.col("hero_id").isNotNull())
+    return heroes.groupBy("segment", "hero_id").agg(F.count(F.lit(1)).alias("n_picks"))
+
+
+def daily_volume(matches: DataFrame) -> DataFrame:
+    """``(day, segment, n_matches, total_duration_s)`` by the UTC day on which a match started."""
+    day = F.date_from_unix_date(F.floor(F.col("start_time") / 86_400).cast("int"))
+    return with_segments(matches).groupBy(day.alias("day"), "segment").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.coalesce(F.sum(F.col("duration").cast("bigint")), F.lit(0).cast("bigint")).alias("total_duration_s"),
     )
@@ -85,14 +91,9 @@ def daily_volume_stream(matches: DataFrame) -> DataFrame:
 def run_daily_segment_volume(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Matches and total duration per day of play and segment, kept from the stream."""
-    work = _work_dir(spark, "daily_segment_volume", work_dir)
-    stream = daily_volume_stream(stream_table(spark, tables_dir, "match_results", max_files_per_trigger))
-    _drain(stream, work, "daily_segment_volume", "update")
-    batches = read_batches(
-        spark, f"{work}/sink", "day DATE, segment STRING, n_matches BIGINT, total_duration_s BIGINT"
-    )
-    return latest_per_key(batches, ["day", "segment"])
+    """Matches and total duration per UTC day of play and segment, kept from the stream."""
+    columns = ["start_time", "duration"]
+    return daily_volume(_settled_matches(spark, tables_dir, "daily_segment_volume", columns, work_dir, max_files_per_trigger))
 
 
 # --------------------------------------------------------------------------

@@ -9,10 +9,11 @@ checkpoint neither loses nor repeats a batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchlens.session import run_id
 from matchlens.sources.sinks import _fs
@@ -64,7 +65,7 @@ def batch_writer(sink_dir: str, transform: Callable[[DataFrame, int], DataFrame]
     return write
 
 
-def read_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, sink_dir: str, schema: str | StructType) -> DataFrame:
     """All committed batches, with a ``batch_id`` column."""
     paths = committed_attempts(spark, sink_dir)
     if not paths:
@@ -72,12 +73,3 @@ def read_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths).withColumn(
         "batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint")
     )
-
-
-def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For update-mode outputs: each key's row from the newest batch that wrote it."""
-    values = [c for c in batches.columns if c not in (*keys, "batch_id")]
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -8,9 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.plans import feed, leaderboards, models, records, replay_stats, teams
+from matchlens.plans import feed, leaderboards, matchups, models, records, replay_stats, teams
 from matchlens.sources.schemas import MATCH_RESULTS
 from matchlens.sources.tables import read_table
+from matchlens.streaming import live
 from tests.sql_check import assert_matches_sql
 
 STAMP = dt.datetime(2026, 5, 1)
@@ -153,6 +154,23 @@ def test_balanced_sample_worked_case(spark):
     assert got == [(2, "professional"), (4, "public"), (6, "ranked")]
 
 
+def test_hero_counters_worked_case(spark):
+    first = [_player(h) for h in (1, 2, 0, None, 3)] + [_player(h) for h in (4, 1, 5, 5, 6)]
+    second = [_player(h) for h in (1, 7, 7, 7, 7)] + [_player(h) for h in (4, 8, 8, 8, 8)]
+    rows = [_match(1, first), _match(2, second, radiant_win=False), _match(3, first[:9]), _match(4, second, radiant_win=None)]
+    got = {(r.hero_id, r.opponent_id): (r.n_games, r.n_wins, r.advantage) for r in matchups.hero_counters(_matches(spark, rows)).collect()}
+    # Hero 1 has three entries: won as Radiant and lost as Dire in match 1, lost in match 2.
+    assert got[1, 4] == (2, 1, pytest.approx(1 / 2 - 1 / 3)) and got[4, 1] == (2, 1, 0)
+    assert got[2, 5] == (2, 2, 0) and (1, 1) not in got and not any(0 in k or None in k for k in got)
+
+
+def test_league_standings_join_spellings_of_a_team(spark):
+    names = [(" Élan", "Nova"), ("élan ", "nova "), ("NOVA", "ÉLAN"), ("Nova", " nova"), ("Nova", None), ("Zed", "Nova")]
+    rows = [_match(i, [], leagueid=9, radiant_name=a, dire_name=b) for i, (a, b) in enumerate(names)]
+    got = [tuple(r)[1:] for r in matchups.league_standings(_matches(spark, rows)).orderBy("rank").collect()]
+    assert got == [(1, "élan", 3, 2), (2, "zed", 1, 1), (3, "nova", 4, 1)]
+
+
 @pytest.mark.parametrize(
     "module,name",
     [
@@ -160,6 +178,8 @@ def test_balanced_sample_worked_case(spark):
         (records, "hero_pair_stats"), (records, "valid_matches"), (records, "duplicate_stored_matches"),
         (replay_stats, "early_gain_leader"), (replay_stats, "buyback_gain"), (replay_stats, "match_gold_curve"),
         (teams, "team_head_to_head"), (feed, "balanced_replay_sample"),
+        (matchups, "hero_counters"), (matchups, "league_standings"), (matchups, "hero_barracks_destroyed"),
+        (live, "stream_hero_pick_counts"), (live, "daily_segment_volume"),
     ],
 )
 def test_matches_cross_check_sql_on_odd_tables(spark, odd, module, name):

@@ -10,7 +10,7 @@ from matchlens.plans.etl import parse_replay_headers, with_provenance
 from matchlens.plans.records import duplicate_stored_matches
 from matchlens.sources.pages import read_match_pages
 from matchlens.sources.sinks import publish_table, read_appended
-from matchlens.streaming.live import daily_volume_stream
+from matchlens.streaming.live import daily_volume
 
 
 def test_one_bad_element_costs_only_itself(spark):
@@ -62,7 +62,7 @@ def test_days_and_elapsed_time_outside_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         row = spark.createDataFrame([(1, 0, 0, 86_400, 60)], "match_id BIGINT, leagueid INT, lobby_type INT, start_time BIGINT, duration INT")
-        assert daily_volume_stream(row).first().day == dt.date(1970, 1, 2)
+        assert daily_volume(row).first().day == dt.date(1970, 1, 2)
         now = dt.datetime.now(dt.timezone.utc)
         assert 0 <= with_provenance(spark.range(1), "job", now).first().provenance[0].elapsed_ms < 60_000
     finally:
