@@ -545,32 +545,32 @@ def run_barracks_vs_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_versions(matches: DataFrame, releases: DataFrame | None = None, period_days: int = 30) -> DataFrame:
-    """Add ``version``: the game version a match was played on.
+    """Add ``version``, the game version a match was played on, and ``since``, its first epoch second.
 
-    With a ``releases`` table ``(version STRING, released_at BIGINT epoch s)``
+    With a ``releases`` table ``(version STRING, released_at TIMESTAMP)``
     a match takes the latest release at or before its start; without one,
     versions are fixed ``period_days`` periods of start time, named by their
     first day. The release table is one row per patch, so it is joined as a
-    size-checked broadcast on a coarse day key.
+    size-checked broadcast.
     """
     if releases is None:
         period = F.lit(period_days * 86_400)
         start = F.floor(F.col("start_time") / period) * period
-        return matches.withColumn("version", F.date_format(F.timestamp_seconds(start), "yyyy-MM-dd"))
+        return matches.withColumn("version", F.date_format(F.timestamp_seconds(start), "yyyy-MM-dd")).withColumn("since", start)
     from pyspark.sql import Window
 
     from matchlens.operators.lookups import bounded_broadcast
 
-    ordered = releases.select("version", "released_at").withColumn(
-        "until", F.lead("released_at").over(Window.orderBy("released_at"))
+    ordered = releases.select("version", F.unix_seconds("released_at").alias("since")).withColumn(
+        "until", F.lead("since").over(Window.orderBy("since"))
     )
     joined = matches.join(
         bounded_broadcast(ordered),
-        (F.col("start_time") >= F.col("released_at"))
+        (F.col("start_time") >= F.col("since"))
         & (F.col("until").isNull() | (F.col("start_time") < F.col("until"))),
         "left",
     )
-    return joined.drop("released_at", "until")
+    return joined.drop("until")
 
 
 def hero_rate_shift_by_version(
@@ -589,17 +589,17 @@ def hero_rate_shift_by_version(
     base = match_rows(matches, ["start_time", "radiant_win"], ["hero_id"])
     base = assign_versions(base, releases, period_days).where(F.col("version").isNotNull())
     sizes = base.groupBy("version").agg(F.count(F.lit(1)).alias("n_matches"))
-    players = explode_players(base, ["hero_id"], keep=("match_id", "version", "radiant_win")).where(_known_hero())
-    per = players.groupBy("version", "hero_id").agg(
+    players = explode_players(base, ["hero_id"], keep=("match_id", "version", "since", "radiant_win")).where(_known_hero())
+    per = players.groupBy("version", "since", "hero_id").agg(
         F.count(F.lit(1)).alias("n_picks"),
         F.count_if(F.coalesce(won_at_position(F.col("pos")), F.lit(False))).alias("n_wins"),
     )
     rated = per.join(F.broadcast(sizes), "version").select(
-        "version", "hero_id", "n_picks",
+        "version", "since", "hero_id", "n_picks",
         (F.col("n_picks") / F.col("n_matches")).alias("pick_rate"),
         (F.col("n_wins") / F.col("n_picks")).alias("win_rate"),
     )
-    by_hero = Window.partitionBy("hero_id").orderBy("version")
+    by_hero = Window.partitionBy("hero_id").orderBy("since")
     shifted = rated.select(
         "*",
         F.lag("version").over(by_hero).alias("prev_version"),
@@ -618,5 +618,5 @@ def hero_rate_shift_by_version(
 
 def run_hero_rate_shift_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hero_rate_shift_by_version(
-        read_table(spark, tables_dir, "match_results"), read_table(spark, tables_dir, "heroes")
+        *[read_table(spark, tables_dir, name) for name in ("match_results", "heroes", "game_versions")]
     )

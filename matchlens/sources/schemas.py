@@ -43,6 +43,8 @@ PAGE_MATCH = f"STRUCT<{_MATCH_FIELDS}>".replace("match_id BIGINT", "match_id STR
 
 HEROES = "hero_id INT, name STRING"
 
+GAME_VERSIONS = "version STRING, released_at TIMESTAMP"
+
 ITEM_CATALOG = (
     "item_id INT, name STRING, cost INT, secret_shop INT, side_shop INT, recipe INT"
 )
@@ -104,6 +106,7 @@ MATCH_PAGES = "file_name STRING, landed_at TIMESTAMP, body STRING"
 TABLE_SCHEMAS = {
     "match_results": MATCH_RESULTS,
     "heroes": HEROES,
+    "game_versions": GAME_VERSIONS,
     "item_catalog": ITEM_CATALOG,
     "replays": REPLAYS,
     "combat_events": COMBAT_EVENTS,

@@ -164,6 +164,16 @@ def test_hero_counters_worked_case(spark):
     assert got[2, 5] == (2, 2, 0) and (1, 1) not in got and not any(0 in k or None in k for k in got)
 
 
+def test_rate_shifts_follow_the_order_of_releases(spark, sf0001):
+    days = [("3.10", 20), ("3.9", 10)]
+    releases = spark.createDataFrame([(v, dt.datetime(2026, 1, d)) for v, d in days], "version STRING, released_at TIMESTAMP")
+    start = int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    rows = [_match(i, [_player(1)], start_time=start + day * 86_400) for i, day in enumerate((2, 12, 25))]
+    got = leaderboards.hero_rate_shift_by_version(_matches(spark, rows), read_table(spark, sf0001, "heroes"), releases)
+    assert {(r.version, r.prev_version) for r in got.collect()} == {("3.9", None), ("3.10", "3.9")}
+    assert leaderboards.run_hero_rate_shift_by_version(spark, sf0001).where("version LIKE '3.%'").count() > 0
+
+
 def test_league_standings_join_spellings_of_a_team(spark):
     names = [(" Élan", "Nova"), ("élan ", "nova "), ("NOVA", "ÉLAN"), ("Nova", " nova"), ("Nova", None), ("Zed", "Nova")]
     rows = [_match(i, [], leagueid=9, radiant_name=a, dire_name=b) for i, (a, b) in enumerate(names)]
