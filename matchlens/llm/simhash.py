@@ -161,7 +161,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks:
     component only if some linked document has an id.
     """
     prints = materialize(fingerprints(docs, shingle), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    # Read back, the merged fingerprints carry no partitioning, so Spark can split a large group of copies in the last join.
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
     roots = component_roots(near_links(nodes.where("node IS NOT NULL"), radius, blocks))
     groups = nodes.join(roots, F.col("node") == F.col("id"), "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
