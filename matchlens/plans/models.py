@@ -13,12 +13,13 @@ import hashlib
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import array_sum
+from matchlens.operators.scan import prefix_scan
 from matchlens.plans.common import DEDUP_MATCHES_SQL, match_rows
 from matchlens.session import run_id, workspace
 from matchlens.sources.sinks import _fs, materialize, path_exists
@@ -26,6 +27,7 @@ from matchlens.sources.tables import read_table
 
 FIRST_BLOOD_MODEL = "first_blood"
 GOLD_SHARE_MODEL = "gold_share_win"
+DRAFT_MODEL = "draft_win"
 SCORED_SLICE = 1000
 
 
@@ -213,3 +215,69 @@ def run_gold_share_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = materialize(metrics, "gold_share_win_model")
     shares.unpersist()
     return stored
+
+
+# --------------------------------------------------------------------------
+# Hero lineups -> win
+
+
+def lineup_rows(matches: DataFrame, train_share: tuple[int, int] = (4, 5)) -> DataFrame:
+    """``(match_id, heroes, label, train)`` of full human matches between ten different heroes.
+
+    In order of play, the first ``train_share`` (a fraction) of the matches
+    train and the latest ones test.
+    """
+    heroes = F.col("_players_hero_id")
+    rows = match_rows(
+        matches, ["start_time", "human_players", "radiant_win"], ["hero_id"],
+        where=(F.col("human_players") == 10) & F.col("radiant_win").isNotNull() & (F.size(heroes) == 10)
+        & (F.size(F.array_distinct(F.filter(heroes, lambda h: h != 0))) == 10),
+    ).select("match_id", "start_time", heroes.alias("heroes"), F.col("radiant_win").cast("double").alias("label"))
+    placed = prefix_scan(rows, {"place": F.lit(1)}, ["start_time", "match_id"], F.floor(F.col("start_time") / 86_400))
+    total = rows.agg(F.count(F.lit(1)).alias("total"))
+    part, whole = train_share
+    return placed.join(F.broadcast(total)).select(
+        "match_id", "heroes", "label", (F.col("place_sum") * whole <= F.col("total") * part).alias("train")
+    )
+
+
+def lineup_features(rows: DataFrame, heroes: list[int]) -> DataFrame:
+    """``features``: for each of ``heroes`` 1 if Radiant plays it, -1 if Dire does, else 0."""
+    own, foes = F.slice("heroes", 1, 5), F.slice("heroes", 6, 5)
+    known = F.array(*map(F.lit, heroes))
+    signs = F.transform(
+        known, lambda h: F.when(F.array_contains(own, h), 1.0).when(F.array_contains(foes, h), -1.0).otherwise(0.0)
+    )
+    return rows.select("label", "train", array_to_vector(signs).alias("features"))
+
+
+def mean_log_loss(scored: DataFrame) -> float | None:
+    """Mean natural log loss, computed from the margins so that sure predictions stay finite."""
+    margin = vector_to_array("rawPrediction")[1] * (2 * F.col("label") - 1)
+    return scored.agg(F.avg(F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))))).first()[0]
+
+
+def fit_lineup_model(train: DataFrame, penalty: float = 0.005) -> LogisticRegressionModel:
+    """Minimises the mean log loss plus ``penalty`` times the squared weights; the intercept is free."""
+    # Spark halves the squared norm.
+    lr = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-10)
+    return lr.fit(train)
+
+
+def run_draft_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on the hero lineups, save the model, and compare its loss on the latest matches with a constant guess."""
+    rows = materialize(lineup_rows(read_table(spark, tables_dir, "match_results")), "lineups")
+    heroes = sorted(r[0] for r in rows.where("train").select(F.explode("heroes")).distinct().collect())
+    data = lineup_features(rows, heroes).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_lineup_model(data.where("train"))
+    save_model(model, spark, _model_of(DRAFT_MODEL, tables_dir))
+    loss = mean_log_loss(model.transform(data.where("NOT train")))
+    train, test = F.col("train"), ~F.col("train")
+    share, won = F.avg(F.when(train, F.col("label"))), F.avg(F.when(test, F.col("label")))
+    out = materialize(data.agg(
+        F.count_if(train).alias("n_train"), F.count_if(test).alias("n_test"),
+        F.lit(loss).cast("double").alias("test_log_loss"),
+        (-won * F.log(share) - (1 - won) * F.log(1 - share)).alias("base_log_loss"),
+    ), "draft_win_model")
+    data.unpersist()
+    return out
