@@ -260,7 +260,7 @@ def mean_log_loss(scored: DataFrame) -> float | None:
 def fit_lineup_model(train: DataFrame, penalty: float = 0.005) -> LogisticRegressionModel:
     """Minimises the mean log loss plus ``penalty`` times the squared weights; the intercept is free."""
     # Spark halves the squared norm.
-    lr = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-10)
+    lr = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-7)
     return lr.fit(train)
 
 
