@@ -25,6 +25,8 @@ BUCKETS = 1 << 16
 PRIOR = 10_000
 #: Least mean log-likelihood ratio (natural logarithm) of a document that is kept.
 THRESHOLD = -0.5
+#: Trusted ids that are broadcast at most (about 20 bytes each), so that no text is shuffled; more are joined by a shuffle.
+BROADCAST_IDS = 5_000_000
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 SCORES = "doc_id LONG, n_words LONG, word_chars LONG, n_symbols LONG, n_dup_lines LONG, n_repeat_words LONG, base_failed BOOLEAN, score DOUBLE, kept BOOLEAN"
 
@@ -63,6 +65,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, raw[seen], good[seen])], ["bucket", "raw", "good"])
 
     flags = trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
+    if flags.count() <= BROADCAST_IDS:
+        flags = F.broadcast(flags)
     marked = docs.select(F.col("doc_id").cast("long"), "text").join(flags, "doc_id", "left").select(
         "text", F.coalesce("trusted", F.lit(False)).alias("trusted")
     )
