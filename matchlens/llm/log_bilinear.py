@@ -4,8 +4,10 @@ The vocabulary of the network is the most frequent words, a class for every
 shape of rarer word, and the end of a text. The two words before predict the
 next one: their context vectors add up, and the product with a word's own
 vector, plus its bias, is its score. Training is noise-contrastive, in numpy:
-every task walks through its own texts from the same start, and Spark averages
-the results. Batched matrix products over all pairs of context words then give
+in each round every task walks through its own texts from the same start, and
+the average of the results starts the next round, until the loss stops
+falling. The texts are dealt anew in parts of equal size, so what a round
+learns does not depend on how they are stored. Batched matrix products over all pairs of context words then give
 the exact normalisers. A rarer word costs its class plus its smoothed share of
 the class, so probabilities add up to one over all words.
 
@@ -16,10 +18,12 @@ which bounds their number, are broadcast; the others are looked up by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,13 @@ CLASSES = 96
 END = np.uint64(0)
 WIDTH, NOISE, BATCH, RATE = 16, 16, 2048, 0.05
 SMOOTH = 0.1
+CELLS = np.arange((BATCH + NOISE) * WIDTH)
+#: Training tokens that a task walks through in a round, however the input is stored.
+PART = 20_000_000
+#: Training ends with the first round that lowers the loss by a smaller share.
+LEAST_GAIN = 0.005
+#: Weights that are averaged together.
+BLOCK = 1 << 16
 
 
 class Vocabulary(NamedTuple):
@@ -137,64 +148,123 @@ def start_network(vocab: Vocabulary, seed: int = 3) -> Network:
     return Network(near, far, word, np.log(vocab.shares).astype(np.float32))
 
 
-def train_on(
-    net: Network, seen: Network, vocab: Vocabulary, word: np.ndarray, near: np.ndarray, far: np.ndarray, rng: np.random.Generator
-) -> None:
-    """One noise-contrastive pass in place; a batch shares its noise words.
+def add_up(who: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``who``, and for each the sum of its rows."""
+    order = np.argsort(who)
+    ranked = who[order]
+    new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+    place = np.empty(len(who), np.int64)
+    place[order] = np.cumsum(new) - 1
+    own, width = ranked[new], rows.shape[1]
+    cells = CELLS[: len(own) * width].reshape(-1, width).take(place, 0)
+    return own, np.bincount(cells.ravel(), rows.ravel(), len(own) * width).reshape(-1, width).astype(np.float32)
 
-    ``seen`` keeps the squared gradients so far, which set each weight's step.
+
+def train_on(net: Network, seen: Network, vocab: Vocabulary, words: np.ndarray, rng: np.random.Generator) -> float:
+    """One noise-contrastive pass in place over the network words of whole texts; returns the sum of the losses met.
+
+    A batch shares its noise words. ``seen`` keeps the squared gradients so
+    far, which set each weight's step.
     """
-    size = len(net.bias)
-    log_noise = np.log(NOISE * vocab.shares).astype(np.float32)
-    order = rng.permutation(len(word))
+    near, far = np.zeros_like(words), np.zeros_like(words)
+    near[1:], far[2:] = words[:-1], words[:-2]
+    far[near == 0] = 0
+    log_noise, upto = np.log(NOISE * vocab.shares).astype(np.float32), np.cumsum(vocab.shares)
+    order, loss = rng.permutation(len(words)), 0.0
     for at in range(0, len(order), BATCH):
         own = order[at : at + BATCH]
-        w, a, b = word[own], near[own], far[own]
-        noise = rng.choice(size, NOISE, p=vocab.shares)
-        context = net.near[a] + net.far[b]
-        good = 1 / (1 + np.exp(log_noise[w] - (context * net.word[w]).sum(1) - net.bias[w])) - 1
-        bad = 1 / (1 + np.exp(log_noise[noise] - context @ net.word[noise].T - net.bias[noise]))
-        back = good[:, None] * net.word[w] + bad @ net.word[noise]
-        grads = Network(*map(np.zeros_like, net))
-        for grad, who, each in ((grads.near, a, back), (grads.far, b, back), (grads.word, w, good[:, None] * context)):
-            for k in range(WIDTH):
-                grad[:, k] = np.bincount(who, each[:, k], size)
-        np.add.at(grads.word, noise, bad.T @ context)
-        grads.bias[:] = np.bincount(w, good, size) + np.bincount(noise, bad.sum(0), size)
-        for value, grad, squares in zip(net, grads, seen):
-            squares += grad * grad
-            value -= RATE * grad / np.sqrt(squares)
+        w, a, b = words[own], near[own], far[own]
+        noise = np.minimum(np.searchsorted(upto, rng.random(NOISE), "right"), len(upto) - 1)
+        context, target, others = net.near.take(a, 0) + net.far.take(b, 0), net.word.take(w, 0), net.word[noise]
+        right = np.exp(log_noise[w] - np.einsum("ij,ij->i", context, target) - net.bias[w])
+        wrong = np.exp(context @ others.T + (net.bias[noise] - log_noise[noise]))
+        loss += float(np.log(1 + right).sum() + np.log(1 + wrong).sum())
+        good, bad = 1 / (1 + right) - 1, 1 - 1 / (1 + wrong)
+        back = good[:, None] * target + bad @ others
+        every = np.concatenate((w, noise))
+        met, pull = add_up(every, np.concatenate((good[:, None] * context, bad.T @ context)))
+        biases = np.bincount(every, np.concatenate((good, bad.sum(0))))[met].astype(np.float32)
+        changes = (add_up(a, back), add_up(b, back), (met, pull), (met, biases))
+        for value, squares, (i, grad) in zip(net, seen, changes):
+            total = squares[i] + grad * grad
+            squares[i] = total
+            value[i] -= RATE * grad / np.sqrt(total)
+    return loss
+
+
+def encoded(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """The network words of each text as 32-bit numbers, written once in parts of about :data:`PART` tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocab)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, kinds, rows = tokens_of(part.column("text"))
+                words = network_words(shared.value, hashes, kinds, rows)[0].astype("<i4")
+                ends = np.concatenate(([0], np.flatnonzero(hashes == END) + 1)).astype(np.int32) * 4
+                yield pa.RecordBatch.from_arrays(
+                    [pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(words)])], ["words"]
+                )
 
+    words = docs.select("text").mapInArrow(run, "words BINARY")
+    return materialize(words.repartition(max(1, round(vocab.tokens / PART))), "network_words")
 
-def train(docs: DataFrame, vocab: Vocabulary) -> Network:
-    """Train on all of ``docs``: every task on its own texts, then the average weighted by tokens."""
-    start = start_network(vocab)
-    shared = docs.sparkSession.sparkContext.broadcast((vocab, start))
+
+def train_round(texts: DataFrame, vocab: Vocabulary, weights: np.ndarray, turn: int) -> tuple[np.ndarray, float]:
+    """Every task trains from the same ``weights`` on its own texts; their average by tokens, and the loss per token."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocab, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, start = shared.value
-        net, squares = Network(*(x.copy() for x in start)), Network(*(np.full_like(x, 1.0) for x in start))
-        rng, seen = np.random.default_rng(11), 0
+        vocab, weights = shared.value
+        weights = weights.copy()
+        net, squares = networks(weights, len(vocab.shares))
+        rng, seen, loss = np.random.default_rng((turn, TaskContext.get().partitionId())), 0, 0.0
         for batch in batches:
-            for part in slices(batch, "text"):
-                words = network_words(vocab, *tokens_of(part.column("text")))
-                train_on(net, squares, vocab, *words, rng)
-                seen += len(words[0])
+            for part in slices(batch, "words"):
+                words = np.frombuffer(b"".join(part.column("words").to_pylist()), "<i4")
+                loss += train_on(net, squares, vocab, words, rng)
+                seen += len(words)
         if seen:
-            flat = np.concatenate([x.ravel() for x in net]).astype(float) * seen
+            blocks = [weights[at : at + BLOCK].tobytes() for at in range(0, len(weights), BLOCK)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), seen))], ["i", "value", "seen"]
+                [pa.array(range(len(blocks))), pa.array(blocks), pa.array([seen] * len(blocks)), pa.array([loss] * len(blocks))],
+                ["block", "weights", "seen", "loss"],
             )
 
-    sums = docs.select("text").mapInArrow(run, "i LONG, value DOUBLE, seen LONG").groupBy("i").agg(
-        (F.sum("value") / F.sum("seen")).alias("value")
-    ).toPandas()
-    if sums.empty:
-        return start
-    flat = np.zeros(len(sums), np.float32)
-    flat[sums["i"]] = sums["value"]
-    parts = np.split(flat, np.cumsum([x.size for x in start])[:-1])
-    return Network(*(p.reshape(x.shape) for p, x in zip(parts, start)))
+    def average(rows: pa.Table) -> pa.Table:
+        seen = rows["seen"].to_numpy()
+        total = sum(np.frombuffer(w.as_py(), np.float32) * float(n) for w, n in zip(rows["weights"], seen))
+        mean = (total / seen.sum()).astype(np.float32).tobytes()
+        return pa.table({
+            "block": rows["block"][:1], "weights": [mean], "seen": [int(seen.sum())], "loss": [float(rows["loss"].to_numpy().sum())]
+        })
+
+    schema = "block LONG, weights BINARY, seen LONG, loss DOUBLE"
+    blocks = sorted(texts.mapInArrow(run, schema).groupBy("block").applyInArrow(average, schema).collect())
+    shared.unpersist()
+    if not blocks:
+        return weights, 0.0
+    return np.frombuffer(b"".join(r.weights for r in blocks), np.float32), blocks[0].loss / blocks[0].seen
+
+
+def networks(weights: np.ndarray, size: int) -> tuple[Network, Network]:
+    """Views of the network and of its squared gradients in one row of ``weights``."""
+    shapes = [(size, WIDTH)] * 3 + [(size,)]
+    parts = np.split(weights, np.cumsum([np.prod(s) for s in shapes * 2])[:-1])
+    views = [p.reshape(s) for p, s in zip(parts, shapes * 2)]
+    return Network(*views[:4]), Network(*views[4:])
+
+
+def train(docs: DataFrame, vocab: Vocabulary) -> Network:
+    """Train on all of ``docs``, round after round from the average of the last one, until the loss stops falling."""
+    texts, start = encoded(docs, vocab), start_network(vocab)
+    weights = np.concatenate([x.ravel() for x in start] + [np.ones(x.size, np.float32) for x in start])
+    before = np.inf
+    for turn in count():
+        weights, loss = train_round(texts, vocab, weights, turn)
+        if before - loss < LEAST_GAIN * loss or not loss:
+            return networks(weights, len(vocab.shares))[0]
+        before = loss
 
 
 def normalisers(net: Network) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -50,6 +51,32 @@ def test_probabilities_add_up_and_order_is_learned(spark):
     assert got[None].n_tokens == 1
 
 
+def chain_texts(seed, texts):
+    """Texts in which two words can follow each word."""
+    rng, out = random.Random(seed), []
+    for i in range(texts):
+        at, words = rng.randrange(40), []
+        for _ in range(100):
+            words.append(f"w{at}")
+            at = (at * 7 + rng.choice((3, 11))) % 40
+        out.append((i, " ".join(words)))
+    return out
+
+
+def test_layout_does_not_limit_learning(spark):
+    docs, held_out = frame(spark, chain_texts(1, 400)), frame(spark, chain_texts(2, 50))
+    counts = word_counts(docs)
+    vocab = vocabulary(counts)
+
+    def gain(docs):
+        total = score_texts(held_out, counts, vocab, train(docs, vocab)).agg({"score": "sum", "base_score": "sum", "n_tokens": "sum"}).first()
+        return (total["sum(score)"] - total["sum(base_score)"]) / total["sum(n_tokens)"]
+
+    whole = gain(docs.coalesce(1))
+    assert whole > 0.5
+    assert gain(docs.repartition(64)) == pytest.approx(whole, rel=0.1)
+
+
 def test_no_rows(spark):
     none = frame(spark, [])
     counts = word_counts(none)
