@@ -11,6 +11,7 @@ dealt to the planned places by their rank within their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -34,12 +35,17 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @lru_cache(1)
-def encoder(ranks: bytes):
-    """The tokenizer of a rank file's content (a base64 token and its id on each line)."""
+def encoder(ranks: bytes, added: bytes):
+    """The tokenizer of a rank file's content (a base64 token and its id on each line) and its JSON file's added tokens."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    special = {}
+    for token in json.loads(added)["added_tokens"]:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it")
+        special[token["content"]] = token["id"]
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens=special)
 
 
 def piece_bounds(n: int, size: int = SEQUENCE) -> list[tuple[int, int]]:
@@ -51,21 +57,24 @@ def piece_bounds(n: int, size: int = SEQUENCE) -> list[tuple[int, int]]:
 def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, task, place[, ids])`` for pieces of up to ``size`` tokens.
 
-    ``vocabulary`` is the path of a rank file. Text that spells a special
-    token is ordinary text. ``place`` counts pieces of equal length in a task.
+    ``vocabulary`` is the path of a rank file; the JSON file of the same name
+    beside it lists the added tokens, which keep their own id where a text
+    spells them. ``place`` counts pieces of equal length in a task.
     """
     with open(vocabulary, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks = file.read()
+    with open(os.path.splitext(vocabulary)[0] + ".json", "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast((ranks, file.read()))
     schema = "doc_id LONG, piece INT, start LONG, length LONG, ids_crc32 LONG, task INT, place LONG"
     names = [c.split()[0] for c in schema.split(", ")] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, used = encoder(ranks.value).encode_ordinary, TaskContext.get().partitionId(), Counter()
+        encode, task, used = encoder(*shared.value).encode, TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.array([*encode(text or ""), END_ID], "<u4")
+                    ids = np.array([*encode(text or "", allowed_special="all"), END_ID], "<u4")
                     for k, (at, n) in enumerate(piece_bounds(len(ids), size)):
                         own = ids[at : at + n]
                         rows.append((doc_id, k, at, n, zlib.crc32(own.tobytes()), task, used[n], own.view("<i4"))[: len(names)])

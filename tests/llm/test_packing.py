@@ -34,7 +34,7 @@ def test_piece_bounds():
 
 
 def test_round_trip(spark):
-    texts = random_texts(3, 60, 300) + ODD_TEXTS + ["<|endoftext|> x", "a\n\n  b \n c"]
+    texts = random_texts(3, 60, 300) + ODD_TEXTS + ["<|endoftext|> x", "a <|endoftext|> b", "a\n\n  b \n c"]
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(0, texts[0], 1)]
     docs = frame(spark, rows, "doc_id LONG, text STRING, length INT")
     packed = pack_documents(docs, default_vocabulary(), with_ids=True).collect()
@@ -50,7 +50,6 @@ def test_round_trip(spark):
             at += length
         assert at <= 1024
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reader.encode_special_tokens = True
     for i, text in enumerate(texts):
         want = reader.encode(text or "", add_special_tokens=False).ids + [2]
         parts = sorted(documents[i])[:: 2 if i == 0 else 1]
