@@ -4,8 +4,9 @@ The standard library's streaming parser turns a page into lines, one per
 block of text, each with its text-to-tag ratio. Menus, adverts, forms and
 other parts that a page marks as such count as ratio zero. Gaussian smoothing
 spreads the ratios along the page, and lines above one standard deviation
-mark the content; the regions of the page that hold them are returned whole,
-so short headings and closing lines of an article stay.
+mark the content. Short lines between them, and runs of lines that lead up to
+them or follow them, belong to the content too, so headings, lists and closing
+lines of an article stay, while lists of links at its ends go.
 """
 
 from __future__ import annotations
@@ -44,17 +45,19 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: A tag that a cut-off page leaves open.
 UNFINISHED = re.compile(r"</?[a-zA-Z!][^>]*|</?")
 SIGMA = 1.0
+#: Short lines next to dense text that belong to it, even if they are links.
+REACH = 3
 
 
 class PageLines(HTMLParser):
-    """Collects ``[text, tags, region, in an article]`` for each line that is not set apart."""
+    """Collects ``(text, tags, region, in an article, mostly links)`` for each line; the text of parts set apart is None."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str | None, int, int, bool, bool]] = []
         self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, apart, region, in an article
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.linked = 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
@@ -63,8 +66,8 @@ class PageLines(HTMLParser):
         _, apart, region, article = self.open[-1]
         text = " ".join("".join(self.text).split())
         if text or self.tags:
-            self.lines.append(("" if apart else text, self.tags, region, article))
-        self.text, self.tags = [], 0
+            self.lines.append((None if apart and text else text, self.tags, region, article, 2 * self.linked > len(text)))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -80,7 +83,7 @@ class PageLines(HTMLParser):
         if tag in ("article", "main") and not article:
             article = True
             self.regions = region = self.regions + 1
-        elif tag not in INLINE and tag != "p" and not article:
+        elif tag in ("div", "section") and not article:
             self.regions = region = self.regions + 1
         self.open.append((tag, apart, region, article))
 
@@ -111,6 +114,8 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
+        if any(tag == "a" for tag, *_ in self.open[-3:]):
+            self.linked += len(data)
 
 
 def smoothed(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -128,13 +133,35 @@ def main_text(html: str | None) -> str:
     page.end_line()
     lines = page.lines
     # An article that the page marks as such is the only candidate.
-    if any(text and article for text, _, _, article in lines):
-        lines = [(text if article else "", tags, region, article) for text, tags, region, article in lines]
+    if any(line[0] and line[3] for line in lines):
+        lines = [line if line[3] else (None, *line[1:]) for line in lines]
     if not any(text for text, *_ in lines):
         return ""
-    ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, *_ in lines]))
-    content = {line[2] for line, ratio in zip(lines, ratios) if line[0] and ratio >= ratios.std()}
-    return "\n".join(text for text, _, region, _ in lines if text and region in content)
+    ratios = smoothed(np.array([len(text or "") / max(tags, 1) for text, tags, *_ in lines]))
+    return "\n".join(line[0] for line, kept in zip(lines, content_lines(lines, ratios)) if kept)
+
+
+def content_lines(lines: list[tuple[str | None, int, int, bool, bool]], ratios: np.ndarray) -> list[bool]:
+    """Whether each line is dense text, lies between dense lines of its region, or continues a run that holds one."""
+    least = ratios.std()
+    dense = [bool(line[0]) and ratio >= least for line, ratio in zip(lines, ratios)]
+    first, last = {}, {}
+    for i, line in enumerate(lines):
+        if dense[i]:
+            first.setdefault(line[2], i)
+            last[line[2]] = i
+    kept = [bool(text) and first.get(region, i + 1) <= i <= last.get(region, -1) for i, (text, _, region, *_) in enumerate(lines)]
+    for order in (range(len(lines)), range(len(lines) - 1, -1, -1)):
+        reach, going = 0, False
+        for i in order:
+            text, _, _, article, linked = lines[i]
+            if text is None and not article:
+                going = False
+            elif text:
+                going = dense[i] or (going and (reach > 0 or not linked))
+                reach = REACH if dense[i] else reach - 1
+                kept[i] = kept[i] or going
+    return kept
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -30,6 +30,23 @@ def test_article_alone(body):
     assert main_text(AROUND.format(body)) == WANT
 
 
+def test_headings_and_lists_stay_without_an_article():
+    prose, item = "Words that read like prose. " * 15, "A point of the list that is worth keeping, number {}"
+    parts, want = [], []
+    for k in range(4):
+        items = [item.format(i) for i in range(8)]
+        parts.append(f"<h2>Heading number {k}</h2>\n<p>{prose}</p>\n<ul>\n" + "\n".join(f"<li>{i}</li>" for i in items) + "</ul>")
+        want += [f"Heading number {k}", prose.strip(), *items]
+    assert main_text(AROUND.format(f"<div>{''.join(parts)}</div>")) == "\n".join(want)
+
+
+def test_links_at_the_end_of_an_article_go():
+    prose = "<p>" + "Words that read like prose. " * 15 + "</p>"
+    links = "\n".join(f"<li><a href=/{i}>Story {i}</a></li>" for i in range(20))
+    text = main_text(f"<article>{prose * 3}<ul>{links}</ul></article>")
+    assert text.count("prose") == 45 and "Story 9" not in text
+
+
 def test_tiny_and_broken_pages():
     assert main_text(AROUND.format("<article><p>Hi.</p></article>")) == "Hi."
     assert main_text("<article><p>One<p>Two</article") == "One\nTwo"
