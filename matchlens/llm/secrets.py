@@ -2,9 +2,9 @@
 
 Known forms (assigned passwords and tokens, access key ids, long hexadecimal
 strings) always count. Strings that merely look random count only if the
-corpus says so: a value that turns up under many owners or in many
-repositories is an example that people copied, while one that stays with its
-owner is likely to be live.
+corpus says so: a value that turns up under many owners, or under several in
+many repositories, is an example that people copied, while one that stays with
+its owner is likely to be live.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ KINDS = ("assign", "access", "hex")
 #: Strings of one run that mix letters and digits; judged by their entropy and their owners.
 RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 MIN_ENTROPY = 3.7
-#: A value under more owners, or in more repositories, is a copied example.
+#: A value under more owners, or under several and in more repositories, is a copied example.
 MAX_OWNERS = 2
 MAX_REPOSITORIES = 5
 MASK = "[secret]"
@@ -98,18 +98,24 @@ def scan(docs: DataFrame, owner: str, repository: str) -> DataFrame:
 
 
 def copied_values(scanned: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
-    """``(hash)`` of the values that too many owners or repositories share to be live."""
-    values = scanned.select("owner", "repository", F.explode("found.hash").alias("hash"))
-    per_owner = values.distinct().groupBy("hash", "owner").agg(F.count("repository").alias("n"))
-    shared = per_owner.groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("n").alias("repositories"))
-    return shared.where((F.col("owners") > max_owners) | (F.col("repositories") > max_repositories)).select("hash")
+    """``(hash)`` of the values that too many owners share to be live, or several owners in too many repositories.
+
+    Copies of a text count as one repository. A value that stays with one
+    owner is never a copied example, however often it is repeated.
+    """
+    values = scanned.select("owner", "repository", "text_hash", F.explode("found.hash").alias("hash"))
+    owners = values.select("hash", "owner").distinct().groupBy("hash").agg(F.count("owner").alias("owners"))
+    texts = values.groupBy("hash", "text_hash").agg(F.min("repository").alias("repository"))
+    places = texts.select("hash", "repository").distinct().groupBy("hash").agg(F.count("repository").alias("repositories"))
+    several = (F.col("owners") > 1) & (F.col("repositories") > max_repositories)
+    return owners.join(places, "hash").where((F.col("owners") > max_owners) | several).select("hash")
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", **limits: int) -> DataFrame:
     """One row per input row: ``doc_id, text_hash, spans`` with ``spans`` of ``struct(at, until, kind, live)``.
 
-    Known forms are always listed; ``live`` tells whether few enough owners
-    and repositories share the value. Random-looking strings are listed only
+    Known forms are always listed; ``live`` tells whether the value is not a
+    copied example. Random-looking strings are listed only
     if they are live. ``docs`` has an integer ``doc_id``, a ``text`` and the
     two named columns; null texts have no spans, and a null owner or
     repository counts for nothing.

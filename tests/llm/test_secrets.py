@@ -66,6 +66,15 @@ def test_copied_examples_are_told_from_live_keys(spark):
     assert masked[3].text == rows[3][1] and masked[None].text is None
 
 
+def test_keys_repeated_by_one_owner_stay_live(spark):
+    repeated, mirrored, spread = random_key(3), random_key(4), random_key(5)
+    rows = [(i, f"note {i} {repeated} end", "owner1", 0, "") for i in range(8)]
+    rows += [(10 + i, f"x {mirrored} y", f"owner{i % 2}", 0, "") for i in range(8)]
+    rows += [(20 + i, f"note {i} {spread} end", f"owner{i % 2}", 0, "") for i in range(8)]
+    masked = {r.doc_id: r.text for r in mask_secrets(frame(spark, rows, SCHEMA)).collect()}
+    assert masked == {i: text if i >= 20 else f"note {i} [secret] end" if i < 10 else "x [secret] y" for i, text, *_ in rows}
+
+
 def test_overlapping_spans_are_masked_once(spark):
     text = "é password=" + "0123456789abcdef" * 2 + "! api_key: qwertz9"
     docs = frame(spark, [(1, text, "a", 0, ""), (1, text, "a", 0, ""), (2, "", "a", 0, "")], SCHEMA)
