@@ -1,13 +1,13 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
-The vocabulary of the network is the most frequent words, a class for every
-shape of rarer word, and the end of a text. The two words before predict the
+The vocabulary of the network is every word above a fixed share of the
+training tokens, a class for every shape of rarer word, and the end of a text. The two words before predict the
 next one: their context vectors add up, and the product with a word's own
 vector, plus its bias, is its score. Training is noise-contrastive, in numpy:
 in each round every task walks through its own texts from the same start, and
 the average of the results starts the next round, until the loss stops
 falling. The texts are dealt anew in parts of equal size, so what a round
-learns does not depend on how they are stored. Batched matrix products over all pairs of context words then give
+learns does not depend on how they are stored. Batched matrix products then give
 the exact normalisers. A rarer word costs its class plus its smoothed share of
 the class, so probabilities add up to one over all words.
 
@@ -34,7 +34,8 @@ from matchlens.sources.sinks import materialize
 FOLDS = 10
 #: A word with at least one in so many training tokens is frequent; there are no more such words than that.
 FREQUENT = 100_000
-TOP = 415
+#: A frequent word has vectors of its own if it occurs at least so often.
+LEAST = 10
 #: Classes of rarer words: 3 kinds of punctuation at the end, accents or none, 16 groups of last letters.
 CLASSES = 96
 END = np.uint64(0)
@@ -45,6 +46,8 @@ CELLS = np.arange((BATCH + NOISE) * WIDTH)
 PART = 20_000_000
 #: Training ends with the first round that lowers the loss by a smaller share.
 LEAST_GAIN = 0.005
+#: Normalisers of contexts from so many of the most frequent network words are kept in a table.
+COMMON = 2048
 #: Weights that are averaged together.
 BLOCK = 1 << 16
 
@@ -109,7 +112,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     hashes, n, kinds = often["hash"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64), often["kind"].to_numpy(np.int64)
     ids = 1 + kinds
     own = np.lexsort((hashes, -n))
-    own = own[hashes[own] != END][:TOP]
+    own = own[(hashes[own] != END) & (n[own] >= LEAST)]
     ids[own], ids[hashes == END] = 1 + CLASSES + np.arange(len(own)), 0
     tokens, words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
     tokens[classes["kind"]], words[classes["kind"]] = classes["n"], classes["words"]
@@ -267,13 +270,34 @@ def train(docs: DataFrame, vocab: Vocabulary) -> Network:
         before = loss
 
 
-def normalisers(net: Network) -> np.ndarray:
-    """Natural logarithm of the sum over all words, for every pair (word before, word before that)."""
-    out = np.zeros((len(net.bias),) * 2, np.float32)
-    for a, near in enumerate(net.near):
-        scores = (near + net.far) @ net.word.T + net.bias
+def normalisers(net: Network, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the sum over all words, for each context (word before, word before that)."""
+    out, words = np.zeros(len(near), np.float32), np.concatenate((net.word, net.bias[:, None]), 1).T
+    for at in range(0, len(near), 128):
+        context = net.near.take(near[at : at + 128], 0) + net.far.take(far[at : at + 128], 0)
+        scores = np.concatenate((context, np.ones((len(context), 1), np.float32)), 1) @ words
         top = scores.max(1)
-        out[a] = top + np.log(np.exp(scores - top[:, None]).sum(1))
+        scores -= top[:, None]
+        out[at : at + 128] = top + np.log(np.exp(scores, out=scores).sum(1))
+    return out
+
+
+def common_normalisers(net: Network) -> np.ndarray:
+    """The same for all pairs of the first :data:`COMMON` network words, the most frequent ones."""
+    near, far, out = net.near[:COMMON].astype(float), net.far[:COMMON].astype(float), 0.0
+    for at in range(0, len(net.bias), 4096):
+        word = net.word[at : at + 4096].T
+        out = out + np.exp(near @ word) @ np.exp(far @ word + net.bias[at : at + 4096]).T
+    return np.log(out).astype(np.float32)
+
+
+def context_normalisers(net: Network, common: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """The normaliser of every token, from the table or else once for each context that occurs."""
+    known = (near < len(common)) & (far < len(common))
+    out = np.zeros(len(near), np.float32)
+    out[known] = common[near[known], far[known]]
+    pairs, at = np.unique(near[~known] * len(net.bias) + far[~known], return_inverse=True)
+    out[~known] = normalisers(net, *np.divmod(pairs, len(net.bias)))[at]
     return out
 
 
@@ -284,20 +308,20 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocab: Vocabulary, net: Netw
     tokens, ``score`` is the model's probability of the text. ``docs`` has an
     integer ``doc_id`` and a ``text``; a null text is just its end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocab, net, normalisers(net)))
+    shared = docs.sparkSession.sparkContext.broadcast((vocab, net, common_normalisers(net)))
     whole = np.log10(vocab.tokens + SMOOTH * (vocab.distinct + 1))
     in_class = np.log10(vocab.class_tokens + SMOOTH * (vocab.class_words + 1))
     names = ["row", "doc_id", "hash", "n", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, net, sums = shared.value
+        vocab, net, common = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
                 texts, (hashes, kinds, rows) = part.num_rows, tokens_of(part.column("text"))
                 word, near, far = network_words(vocab, hashes, kinds, rows)
                 at, often = look_up(vocab, hashes)
                 count = np.where(often, vocab.counts[at] if len(at) and len(vocab.counts) else 0, 0)
-                model = ((net.near[near] + net.far[far]) * net.word[word]).sum(1) + net.bias[word] - sums[near, far]
+                model = ((net.near[near] + net.far[far]) * net.word[word]).sum(1) + net.bias[word] - context_normalisers(net, common, near, far)
                 shaped = (word > 0) & (word <= CLASSES)
                 share = np.where(often, np.log10(count + SMOOTH), 0.0)
                 base = share - whole

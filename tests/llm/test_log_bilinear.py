@@ -43,7 +43,7 @@ def test_probabilities_add_up_and_order_is_learned(spark):
     counts = word_counts(docs)
     vocab = vocabulary(counts)
     net = train(docs, vocab)
-    scores = (net.near[3] + net.far[5]) @ net.word.T + net.bias - normalisers(net)[3, 5]
+    scores = (net.near[3] + net.far[5]) @ net.word.T + net.bias - normalisers(net, np.array([3]), np.array([5]))
     assert np.exp(scores).sum() == pytest.approx(1, abs=1e-4)
     rows = frame(spark, [(1, "red fish blue bird " * 9), (2, "red blue bird fish " * 9), (None, None)])
     got = {r.doc_id: r for r in score_texts(rows, counts, vocab, net).collect()}
@@ -51,6 +51,16 @@ def test_probabilities_add_up_and_order_is_learned(spark):
     assert got[None].n_tokens == 1
 
 
+def test_every_frequent_word_has_its_own_vectors(spark):
+    vocab = vocabulary(word_counts(frame(spark, [(i, " ".join(f"w{k}" for k in range(3000))) for i in range(12)])))
+    assert len(np.unique(vocab.ids[vocab.ids > log_bilinear.CLASSES])) == 3000
+    net = log_bilinear.start_network(vocab)
+    near, far = np.array([0, 2047, 2048, 3000, 7]), np.array([5, 2047, 3, 3000, 2500])
+    got = log_bilinear.context_normalisers(net, log_bilinear.common_normalisers(net), near, far)
+    scores = (net.near[near] + net.far[far]).astype(float) @ net.word.T + net.bias
+    assert got == pytest.approx(np.log(np.exp(scores).sum(1)), abs=1e-4)
+
+
 def chain_texts(seed, texts):
     """Texts in which two words can follow each word."""
     rng, out = random.Random(seed), []
