@@ -154,7 +154,7 @@ def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 
 
 def run_secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of known credential forms in each document, a digest of their places, and all places found."""
+    """Counts of known credential forms in each document, a digest of their places, all places found, and how many are live."""
     found = find_secrets(read_corpus(spark, tables_dir))
 
     def places(spans: Column) -> Column:
@@ -165,5 +165,6 @@ def run_secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     known = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select(
-        "doc_id", *map(number, KINDS), F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans")
+        "doc_id", *map(number, KINDS), F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
     )

@@ -75,6 +75,13 @@ def test_keys_repeated_by_one_owner_stay_live(spark):
     assert masked == {i: text if i >= 20 else f"note {i} [secret] end" if i < 10 else "x [secret] y" for i, text, *_ in rows}
 
 
+def test_live_spans_are_counted(spark, tmp_path):
+    rows = [(i, f"password=example{'' if i else 'own'}", f"owner{i}", 0, "") for i in range(5)]
+    frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_assign, r.n_live) for r in run_secret_spans(spark, str(tmp_path)).collect()}
+    assert got == {0: (1, 1), **{i: (1, 0) for i in range(1, 5)}}
+
+
 def test_overlapping_spans_are_masked_once(spark):
     text = "é password=" + "0123456789abcdef" * 2 + "! api_key: qwertz9"
     docs = frame(spark, [(1, text, "a", 0, ""), (1, text, "a", 0, ""), (2, "", "a", 0, "")], SCHEMA)
