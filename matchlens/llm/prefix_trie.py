@@ -31,8 +31,9 @@ NODE = ["a", "b"]
 
 
 def conversation_prefixes(turns: DataFrame) -> DataFrame:
-    """``(conv_id, depth, a, b, up_a, up_b, n_chars)``: the node that each turn leads to, its parent and the turn's length.
+    """``(conv_id, depth, a, b, up_a, up_b, n_chars)``: the nodes on each conversation's way, from the root on.
 
+    ``up_a`` and ``up_b`` name the parent; ``n_chars`` is the length of a node's last turn.
     Places and fingerprints run on within blocks of turns and then across the
     few blocks of each conversation, so a very long one spreads over many tasks.
     """
@@ -45,11 +46,13 @@ def conversation_prefixes(turns: DataFrame) -> DataFrame:
     rows = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
-        F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(1 << 62))).alias("block"),
+        F.coalesce(F.expr(f"CAST(turn AS LONG) div {BLOCK}"), F.lit(-(1 << 62))).alias("block"),
         F.xxhash64(role, text).alias("role_text"),
         F.xxhash64(text, role).alias("text_role"),
         F.length(text).cast("long").alias("n_chars"),
     )
+    # An explicit exchange: what a union claims about its partitions can't be relied on.
+    rows = rows.repartition(*block)
     sizes = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.select(*block, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     rows = rows.withColumn("place", F.row_number().over(within)).join(sizes, block)
@@ -62,7 +65,14 @@ def conversation_prefixes(turns: DataFrame) -> DataFrame:
     for c in NODE:
         rows = rows.withColumn(c, F.col(f"before_{c}").bitwiseXOR(F.bit_xor(f"own_{c}").over(so_far)))
     ups = [F.col(c).bitwiseXOR(F.col(f"own_{c}")).alias(f"up_{c}") for c in NODE]
-    return rows.select("conv_id", "depth", *NODE, *ups, "n_chars")
+    rows = rows.select("conv_id", F.struct("depth", *NODE, *ups, "n_chars").alias("node"))
+    root = F.when(F.col("node.depth") == 1, F.array(_root())).otherwise(F.array())
+    return rows.select("conv_id", F.inline(F.concat(root, F.array("node"))))
+
+
+def _root() -> Column:
+    values = {"depth": 0, "a": 0, "b": 0, "up_a": None, "up_b": None, "n_chars": 0}
+    return F.struct(*[F.lit(value).cast("long").alias(name) for name, value in values.items()])
 
 
 def _rolled_up(own: DataFrame, path: DataFrame, values: list[str], deepest: int, height: int) -> DataFrame:
@@ -71,7 +81,7 @@ def _rolled_up(own: DataFrame, path: DataFrame, values: list[str], deepest: int,
     ``own`` has a row ``(conv_id, level, a, b, *values)`` per node, and ``path``
     the nodes ``(conv_id, level, a, b)`` on the way to it.
     """
-    band = F.floor(F.col("level") / height)
+    band = F.expr(f"level div {height}")
     steps = path.select("conv_id", band.alias("band"), F.col("level").alias("step"), *NODE)
 
     def climb(rows: DataFrame, to: Column) -> DataFrame:
@@ -84,9 +94,8 @@ def _rolled_up(own: DataFrame, path: DataFrame, values: list[str], deepest: int,
         return inside
     inside = materialize(inside, "trie_bands")
     top = F.col("level") % height == 0
-    up = (F.col("level") / height).cast("long")
-    tops = own.where(top).drop(*values).join(inside, NODE).withColumn("level", up)
-    done = _rolled_up(tops, path.where(top).withColumn("level", up), values, deepest // height, height)
+    tops = own.where(top).drop(*values).join(inside, NODE).withColumn("level", band)
+    done = _rolled_up(tops, path.where(top).withColumn("level", band), values, deepest // height, height)
     below = tops.drop(*values).join(done, NODE).where("level > 0").withColumn("level", F.col("level") * height)
     return inside.unionByName(climb(below, band - 1)).groupBy(*NODE).agg(*[F.sum(v).alias(v) for v in values])
 
@@ -131,14 +140,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, height
     the subtree is read once; ``ends_sha256``: digest of the ascending ids, joined by
     commas, of conversations that end there. Without conversations there is no row.
     """
-    prefixes = conversation_prefixes(turns)
-    ids = turns.select(F.col("conv_id").cast("long"))
+    members = materialize(conversation_prefixes(turns), "trie_members")
     if conversations is not None:
-        ids = ids.unionByName(conversations.select(F.col("conv_id").cast("long")))
-    root = ids.where("conv_id IS NOT NULL").distinct().select("conv_id", F.lit(0).cast("long").alias("depth"), *[
-        F.lit(value).cast("long").alias(c) for c, value in {"a": 0, "b": 0, "up_a": None, "up_b": None, "n_chars": 0}.items()
-    ])
-    members = materialize(prefixes.unionByName(root), "trie_members")
+        ids = conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long")).distinct()
+        silent = ids.join(members.where("depth = 0"), "conv_id", "left_anti")
+        members = members.unionByName(materialize(silent.select("conv_id", F.inline(F.array(_root()))), "trie_silent"))
 
     nodes = members.groupBy(*NODE).agg(
         F.min("conv_id").alias("conv_id"),
@@ -159,7 +165,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, height
     totals = _rolled_up(own, members.select("conv_id", level, *NODE), list(values), deepest, height)
 
     last = members.groupBy("conv_id").agg(F.max_by(F.struct(*NODE), "depth").alias("node"))
-    piece = F.floor(F.col("conv_id") / PIECE).alias("piece")
+    piece = F.expr(f"conv_id div {PIECE}").alias("piece")
     ends = last.groupBy("node.a", "node.b", piece).agg(F.sort_array(F.collect_list("conv_id")).alias("ids"))
     ends = ends.select(*NODE, "piece", F.concat_ws(",", F.col("ids").cast("array<string>")).alias("ids"))
     ends = ends.repartition(*NODE).sortWithinPartitions(*NODE, "piece").drop("piece")
