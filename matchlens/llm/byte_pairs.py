@@ -20,7 +20,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -141,11 +141,6 @@ class TokenAutomaton:
                 token = self._shorter[last]
         return tokens
 
-    def decode(self, tokens: Iterable[int]) -> bytes:
-        """The labels of a path."""
-        return b"".join(map(self.labels.__getitem__, tokens))
-
-
 class Vocabulary(dict):
     """A vocabulary file's automaton; as a dictionary, the packed ids of words met so far."""
 
@@ -156,21 +151,26 @@ class Vocabulary(dict):
         file = json.loads(content)
         value = byte_characters()
         ids = file["model"]["vocab"]
-        labels = {i: bytes(map(value.__getitem__, token)) for token, i in ids.items()}
-        merges = (pair if isinstance(pair, list) else pair.split(" ") for pair in file["model"]["merges"])
-        self.automaton = TokenAutomaton(labels, ((ids[a], ids[b], ids[a + b]) for a, b in merges))
+        self.labels = {i: bytes(map(value.__getitem__, token)) for token, i in ids.items()}
+        pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in file["model"]["merges"])
+        self._merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.added = {}
         for token in file["added_tokens"]:
             if token["single_word"] or token["lstrip"] or token["rstrip"]:
                 raise ValueError(f"added token {token['content']!r} depends on the text around it")
             self.added[token["content"]] = token["id"]
-            labels[token["id"]] = token["content"].encode()
+            self.labels[token["id"]] = token["content"].encode()
         longest_first = sorted(self.added, key=len, reverse=True)
         self._added = re.compile("|".join(map(re.escape, longest_first)) or r"(?!)")
         self._words = split_pattern()
         self._unsettled = re.compile("[^" + "".join(f"\\U{low:08x}-\\U{high:08x}" for low, high in SETTLED) + "]")
         self._splitter = Tokenizer.from_str(content.decode()).pre_tokenizer
 
+    @cached_property
+    def automaton(self) -> TokenAutomaton:
+        """Compiled when the first text is encoded; decoding needs the labels only."""
+        return TokenAutomaton(self.labels, self._merges)
+
     def __missing__(self, word: str) -> bytes:
         packed = np.array(self.automaton.encode(word.encode()), "<u4").tobytes()
         if len(word) <= REMEMBERED_LENGTH:
@@ -196,7 +196,7 @@ class Vocabulary(dict):
 
     def decode(self, ids: bytes) -> str:
         """The text that packed ids spell; bytes that are no UTF-8 become replacement characters."""
-        return self.automaton.decode(np.frombuffer(ids, "<u4").tolist()).decode(errors="replace")
+        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
 @lru_cache(1)

@@ -50,7 +50,7 @@ def test_any_merge_list_gives_the_tokens_of_plain_merging(data):
     automaton = TokenAutomaton(labels, merges)
     word = bytes(data.draw(st.lists(st.sampled_from(letters), max_size=14)))
     assert automaton.encode(word) == merged(word, merges)
-    assert automaton.decode(automaton.encode(word)) == word
+    assert b"".join(labels[t] for t in automaton.encode(word)) == word
 
 
 @settings(max_examples=500, deadline=None)
