@@ -9,14 +9,15 @@ combining, so the hot lane-creep target never sits in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import ILLUSION_SUFFIX, is_hero_unit
-from matchlens.operators.dedupe import stored_order
+from matchlens.operators.dedupe import REPLAY_KEY, stored_order
 from matchlens.operators.ranking import arg_max, top_k
 from matchlens.operators.unnest import roster_entries
 from matchlens.plans.common import DEDUP_EVENTS_SQL, events_of
+from matchlens.sources.event_store import read_events
 from matchlens.sources.sinks import format_line, materialize, write_report
 from matchlens.sources.tables import read_table
 
@@ -29,6 +30,15 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "combat_events")
 
 
+def replay_events(spark: SparkSession, tables_dir: str, event_store: str | None = None) -> DataFrame:
+    """Combat events with each replay in one partition, for jobs that work within replays.
+
+    An event store is bucketed like that. The plain table is shuffled once,
+    after the job's filters and with its columns only.
+    """
+    return read_events(spark, event_store) if event_store else _events(spark, tables_dir).repartition(*REPLAY_KEY)
+
+
 def _replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "replays")
 
@@ -312,47 +322,35 @@ def run_replay_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def buyback_gain(events: DataFrame, replays: DataFrame, window: float = 60.0) -> DataFrame:
     """Per buyback: gold and XP its hero gains in the ``window`` seconds after it.
 
-    The buyback's slot indexes the replay's roster. Gains join on (replay,
-    hero) with a time-range condition, so only that hero's events in that
-    replay are compared.
+    The buyback's slot indexes the replay's roster. Buybacks and gains go
+    through one window per hero and replay, so the events are read and
+    ordered once.
     """
     if window <= 0:
         raise ValueError("window must be positive")
-    buybacks = events_of(
-        events, ["time", "slot"], where=(F.col("type") == "buyback") & F.col("slot").isNotNull()
+    kind = F.col("type")
+    rows = events_of(
+        events, ["type", "time", "slot", "target", "change", "xp"],
+        where=kind.isin("gold", "XP") | ((kind == "buyback") & F.col("slot").isNotNull()),
     )
     names = replay_rows(replays, {"names": F.col("info.player_info.hero_name")})
-    hero = F.when(F.col("slot") >= 0, F.try_element_at("names", F.col("slot") + 1))
-    bb = buybacks.join(names, ["segment", "match_id"], "left").select(
-        "segment", "match_id", "event_idx", "time", hero.alias("hero_name")
-    )
-    gains = events_of(
-        events, ["type", "target", "time", "change", "xp"], where=F.col("type").isin("gold", "XP")
-    ).select(
-        F.col("segment").alias("g_segment"), F.col("match_id").alias("g_match_id"),
-        F.col("target").alias("g_target"), F.col("time").alias("g_time"),
-        F.when(F.col("type") == "gold", F.col("change")).alias("g_gold"),
-        F.when(F.col("type") == "XP", F.col("xp")).alias("g_xp"),
-    )
-    cond = (
-        (bb["segment"] == gains["g_segment"])
-        & (bb["match_id"] == gains["g_match_id"])
-        & (bb["hero_name"] == gains["g_target"])
-        & (gains["g_time"] > bb["time"])
-        & (gains["g_time"] <= bb["time"] + F.lit(window))
-    )
-    joined = bb.join(gains, cond, "left")
-    agg = joined.groupBy("segment", "match_id", "event_idx", "time", "hero_name").agg(
-        F.sum(F.col("g_gold").cast("bigint")).alias("_gold"),
-        F.sum(F.col("g_xp").cast("bigint")).alias("_xp"),
-    )
-    known = F.col("hero_name").isNotNull()
-    return agg.select(
-        "segment", "match_id", "event_idx", "time", "hero_name",
-        F.when(known, F.coalesce(F.col("_gold"), F.lit(0))).cast("bigint").alias("gold_gain"),
-        F.when(known, F.coalesce(F.col("_xp"), F.lit(0))).cast("bigint").alias("xp_gain"),
+    bought_by = F.when(F.col("slot") >= 0, F.try_element_at("names", F.col("slot") + 1))
+    rows = rows.join(names, REPLAY_KEY, "left").select(
+        *REPLAY_KEY, "event_idx", "time", "type",
+        F.when(kind == "buyback", bought_by).otherwise(F.col("target")).alias("hero_name"),
+        F.when(kind == "gold", F.col("change").cast("bigint")).alias("gold"),
+        F.when(kind == "XP", F.col("xp").cast("bigint")).alias("xp"),
     )
 
+    def gained(amount: str) -> Column:
+        """What comes up to ``window`` seconds later, without what comes at the same time."""
+        order = "PARTITION BY segment, match_id, hero_name ORDER BY time RANGE BETWEEN CURRENT ROW AND"
+        until, now = (F.expr(f"coalesce(sum({amount}) OVER ({order} {end}), 0)") for end in (f"{float(window)}D FOLLOWING", "CURRENT ROW"))
+        return F.when(F.col("hero_name").isNotNull(), until - now).cast("bigint").alias(f"{amount}_gain")
+
+    found = rows.select(*REPLAY_KEY, "event_idx", "time", "type", "hero_name", gained("gold"), gained("xp"))
+    return found.where("type = 'buyback'").drop("type")
+
 
 BUYBACK_GAIN_SQL = f"""
 WITH {DEDUP_EVENTS_SQL}, {DEDUP_REPLAYS_SQL},
@@ -369,8 +367,8 @@ GROUP BY bb.segment, bb.match_id, bb.event_idx, bb.time, bb.hero_name
 """
 
 
-def run_buyback_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return buyback_gain(_events(spark, tables_dir), _replays(spark, tables_dir))
+def run_buyback_gain(spark: SparkSession, tables_dir: str, event_store: str | None = None) -> DataFrame:
+    return buyback_gain(replay_events(spark, tables_dir, event_store), _replays(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------
@@ -380,43 +378,30 @@ def run_buyback_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_gold_curve(events: DataFrame, replays: DataFrame) -> DataFrame:
     """Per replay and minute: each side's cumulative hero gold and the Radiant lead.
 
-    Minutes run from the replay's first to last counted minute with gaps
-    filled; the running sums are a window per replay.
+    Minutes run from the replay's first to last counted minute; a minute
+    without gold repeats the totals of the one before. Everything after the
+    events are read happens within a replay.
     """
-    roster = roster_entries(
-        replay_rows(replays, {"player_info": F.col("info.player_info")}).select(
-            "segment", "match_id", F.struct("player_info").alias("info")
-        ),
-        ["hero_name", "game_team"],
-    )
-    sides = roster.where(F.col("game_team").isin(2, 3) & F.col("hero_name").isNotNull()).select(
-        "segment", "match_id", F.col("hero_name").alias("target"), "game_team"
-    ).distinct()
+    def heroes(team: int) -> Column:
+        return F.filter("info.player_info", lambda p: (p["game_team"] == team) & p["hero_name"].isNotNull())["hero_name"]
+
+    sides = replay_rows(replays, {"radiant": heroes(2), "dire": heroes(3)})
     gold = events_of(
         events, ["time", "target", "change"],
         where=(F.col("type") == "gold") & F.col("change").isNotNull(),
     )
-    counted = gold.join(sides, ["segment", "match_id", "target"]).select(
-        "segment", "match_id", F.floor(F.col("time") / 60).cast("int").alias("minute"),
-        F.when(F.col("game_team") == 2, F.col("change").cast("bigint")).alias("r"),
-        F.when(F.col("game_team") == 3, F.col("change").cast("bigint")).alias("d"),
-    )
-    per_minute = counted.groupBy("segment", "match_id", "minute").agg(
-        F.coalesce(F.sum("r"), F.lit(0)).alias("r"), F.coalesce(F.sum("d"), F.lit(0)).alias("d")
-    )
-    spans = per_minute.groupBy("segment", "match_id").agg(
-        F.min("minute").alias("lo"), F.max("minute").alias("hi")
-    )
-    grid = spans.select("segment", "match_id", F.explode(F.sequence("lo", "hi")).alias("minute"))
-    filled = grid.join(per_minute, ["segment", "match_id", "minute"], "left")
-    w = Window.partitionBy("segment", "match_id").orderBy("minute").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    curve = filled.select(
-        "segment", "match_id", "minute",
-        F.sum(F.coalesce(F.col("r"), F.lit(0))).over(w).cast("bigint").alias("radiant_gold"),
-        F.sum(F.coalesce(F.col("d"), F.lit(0))).over(w).cast("bigint").alias("dire_gold"),
+    on = {side: F.coalesce(F.array_contains(side, F.col("target")), F.lit(False)) for side in ("radiant", "dire")}
+    per_minute = gold.join(sides, REPLAY_KEY).where(on["radiant"] | on["dire"]).groupBy(
+        *REPLAY_KEY, F.floor(F.col("time") / 60).cast("int").alias("minute")
+    ).agg(*[F.coalesce(F.sum(F.when(own, F.col("change").cast("bigint"))), F.lit(0)).alias(side) for side, own in on.items()])
+    order = Window.partitionBy(*REPLAY_KEY).orderBy("minute")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    last = F.coalesce(F.lead("minute").over(order) - 1, F.col("minute"))
+    totals = per_minute.select(
+        *REPLAY_KEY, F.sequence("minute", last).alias("minutes"),
+        *[F.sum(side).over(so_far).cast("bigint").alias(f"{side}_gold") for side in on],
     )
+    curve = totals.select(*REPLAY_KEY, F.explode("minutes").alias("minute"), "radiant_gold", "dire_gold")
     return curve.withColumn("lead", F.col("radiant_gold") - F.col("dire_gold"))
 
 
@@ -441,8 +426,8 @@ FROM f WINDOW w AS (PARTITION BY segment, match_id ORDER BY minute ROWS UNBOUNDE
 """
 
 
-def run_match_gold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return match_gold_curve(_events(spark, tables_dir), _replays(spark, tables_dir))
+def run_match_gold_curve(spark: SparkSession, tables_dir: str, event_store: str | None = None) -> DataFrame:
+    return match_gold_curve(replay_events(spark, tables_dir, event_store), _replays(spark, tables_dir))
 
 
 def gold_lead_loss_heroes(curve: DataFrame, replays: DataFrame, min_lead: int = 5000) -> DataFrame:
@@ -493,7 +478,7 @@ SELECT segment, (row_number() OVER (PARTITION BY segment ORDER BY n_games DESC,
 
 def run_gold_lead_loss_heroes(spark: SparkSession, tables_dir: str) -> DataFrame:
     replays = _replays(spark, tables_dir)
-    return gold_lead_loss_heroes(match_gold_curve(_events(spark, tables_dir), replays), replays)
+    return gold_lead_loss_heroes(match_gold_curve(replay_events(spark, tables_dir), replays), replays)
 
 
 # --------------------------------------------------------------------------
