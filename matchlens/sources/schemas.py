@@ -36,10 +36,8 @@ _MATCH_FIELDS = (
 # A stored end-of-game match document.
 MATCH_RESULTS = _MATCH_FIELDS + f", provenance {PROVENANCE}"
 
-# Body of a landed API page; its match objects are stored matches without
-# provenance.
-#: One element of an API page; some pages write the id as text.
-PAGE_MATCH = f"STRUCT<{_MATCH_FIELDS}>".replace("match_id BIGINT", "match_id STRING", 1)
+# A match object of a landed API page: a stored match without provenance.
+PAGE_MATCH = _MATCH_FIELDS
 
 HEROES = "hero_id INT, name STRING"
 

@@ -5,7 +5,7 @@ The pages stream is read with a fixed schema. Each micro-batch:
 1. parses its pages; unusable ones, and those with a match that has no id,
    go to a quarantine table with a reason;
 2. keeps, per match_id, the copy from the earliest landed page (then the
-   smallest file name) within the batch;
+   smallest file name, then the first position) within the batch;
 3. attaches one provenance entry and appends the rows as that batch's
    committed folder of the match table.
 
@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from matchlens.plans.etl import with_provenance
 from matchlens.session import run_id, workspace
 from matchlens.sources.pages import n_players, page_matches, parse_pages
-from matchlens.sources.schemas import _MATCH_FIELDS
+from matchlens.sources.sinks import materialize
 from matchlens.streaming.sink import batch_committed, committed_attempts
 from matchlens.streaming.sources import stream_table
 
-MATCH_COLUMNS = [f.split()[0] for f in _MATCH_FIELDS.split(", ") if not f.startswith(("ARRAY", "STRUCT"))]
 NO_ID = "match without id"
 OUTPUT_COLUMNS = [
     "match_id", "match_seq_num", "start_time", "duration", "radiant_win", "lobby_type", "leagueid",
@@ -40,7 +39,7 @@ OUTPUT_COLUMNS = [
 def _matches_of_batch(parsed: DataFrame) -> DataFrame:
     rows = page_matches(parsed).where(F.col("m.match_id").isNotNull())
     best = rows.groupBy(F.col("m.match_id").alias("match_id")).agg(
-        F.min_by(F.struct("file_name", "landed_at", "m"), F.struct("landed_at", "file_name")).alias("_b")
+        F.min_by(F.struct("file_name", "landed_at", "m"), F.struct("landed_at", "file_name", "pos")).alias("_b")
     )
     fields = [c for c in rows.schema["m"].dataType.fieldNames() if c != "match_id"]
     return best.select(
@@ -71,7 +70,7 @@ def page_batch_writer(table_dir: str, quarantine_dir: str, started: dt.datetime)
         spark = batch.sparkSession
         if batch_committed(spark, table_dir, batch_id):
             return
-        parsed = parse_pages(batch.select("file_name", "landed_at", "body"))
+        parsed = materialize(parse_pages(batch).drop("body"), "parsed_pages")
         attempt = run_id()
         bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "landed_at", "reason")
         unnamed = page_matches(parsed).where(F.col("m.match_id").isNull())

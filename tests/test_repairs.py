@@ -8,7 +8,7 @@ from matchlens.operators.graph import component_roots
 from matchlens.plans import models
 from matchlens.plans.etl import parse_replay_headers, with_provenance
 from matchlens.plans.records import duplicate_stored_matches
-from matchlens.sources.pages import read_match_pages
+from matchlens.sources.pages import parse_pages, read_match_pages
 from matchlens.sources.sinks import publish_table, read_appended
 from matchlens.streaming.live import daily_volume
 
@@ -20,21 +20,25 @@ def test_one_bad_element_costs_only_itself(spark):
         "trailing": '{"result":{"matches":[{"match_id":1}]}} x',
         "quotes": "{'result':{'matches':[]}}",
         "error": '{"result":{"status":15}}',
+        "empty": "", "blank": " \n", "two": '{"result":{"matches":[]}},{"result":{"matches":[]}}', "closed": '1],[{"result":{"matches":[]}}',
+        "none": ' {"result":{"matches":[]}}\n', "null": "null",
     }
     pages = spark.createDataFrame([(k, at, v) for k, v in bodies.items()], "file_name STRING, landed_at TIMESTAMP, body STRING")
-    rows, rejects = read_match_pages(pages)
-    assert sorted((r.pos, r.match_id, r.n_players) for r in rows.collect()) == [(0, 12, 1), (1, None, None), (2, 13, None)]
+    rows, rejects = read_match_pages(parse_pages(pages))
+    assert [(r.pos, r.match_id, r.n_players) for r in rows.orderBy("pos").collect()] == [(0, None, 1), (1, None, None), (2, 13, None)]
     assert {r.file_name: r.reason for r in rejects.collect()} == {
-        "trailing": "parse error", "quotes": "parse error", "error": "no matches array",
+        **dict.fromkeys(["trailing", "quotes", "empty", "blank", "two", "closed"], "parse error"),
+        "error": "no matches array", "null": "no matches array",
     }
 
 
 def test_header_counts_malformed_entries_and_rejects_trailing_text(spark):
     good = '{"game_info":{"dota":{"match_id":1,"player_info":[{"hero_name":"a"},5]}}}'
-    headers = spark.createDataFrame([("public", 1, good), ("public", 2, good + "x")], "segment STRING, match_id BIGINT, header_json STRING")
+    others = [good + "x", "", " ", f"{good},{good}"]
+    headers = spark.createDataFrame([("public", i, text) for i, text in enumerate([good, *others], 1)], "segment STRING, match_id BIGINT, header_json STRING")
     parsed, bad = parse_replay_headers(headers)
     assert [(r.match_id, r.n_players) for r in parsed.collect()] == [(1, 2)]
-    assert [r.match_id for r in bad.collect()] == [2]
+    assert sorted(r.match_id for r in bad.collect()) == [2, 3, 4, 5]
 
 
 def test_swapped_nulls_are_different_content(spark):
