@@ -35,6 +35,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
 
 
+def empty_files(spark: SparkSession, path: str) -> list[tuple[str, float]]:
+    """Name and modification time (epoch seconds) of the files in a folder that have no content."""
+    fs, hpath = _fs(spark, path)
+    found = [s for s in fs.listStatus(hpath) if s.isFile() and s.getLen() == 0 and not s.getPath().getName().startswith(("_", "."))]
+    return [(s.getPath().getName(), s.getModificationTime() / 1000) for s in found]
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of a published table, oldest first."""
     fs, hpath = _fs(spark, table_dir)
