@@ -3,13 +3,17 @@
 The vocabulary of the network is every word above a fixed share of the
 training tokens, a class for every shape of rarer word, and the end of a text. The two words before predict the
 next one: their context vectors add up, and the product with a word's own
-vector, plus its bias, is its score. Training is noise-contrastive, in numpy:
-in each round every task walks through its own texts from the same start, and
-the average of the results starts the next round, until the loss stops
-falling. The texts are dealt anew in parts of equal size, so what a round
-learns does not depend on how they are stored. Batched matrix products then give
-the exact normalisers. A rarer word costs its class plus its smoothed share of
-the class, so probabilities add up to one over all words.
+vector, plus its bias, is its score. Two places back only the most frequent
+words are told apart and the others stand for their class, so the exact
+normalisers of all contexts fit in a table, made by batched matrix products. A
+rarer word costs its class plus its smoothed share of the class, so
+probabilities add up to one over all words.
+
+Training is noise-contrastive, in numpy. It walks through the whole corpus in
+rounds: every task trains on texts of its own from the same start, and the
+average of the results starts the next round. Texts are dealt anew in parts of
+equal size, so what is learned does not depend on how they are stored. A small
+corpus is walked through again as long as the loss falls.
 
 Word counts cover the whole training corpus. Words above a fixed share of it,
 which bounds their number, are broadcast; the others are looked up by a join.
@@ -42,12 +46,15 @@ END = np.uint64(0)
 WIDTH, NOISE, BATCH, RATE = 16, 16, 2048, 0.05
 SMOOTH = 0.1
 CELLS = np.arange((BATCH + NOISE) * WIDTH)
+#: The end, the classes and the most frequent words: what is told apart two places before a word.
+FAR = 512
 #: Training tokens that a task walks through in a round, however the input is stored.
-PART = 20_000_000
-#: Training ends with the first round that lowers the loss by a smaller share.
-LEAST_GAIN = 0.005
-#: Normalisers of contexts from so many of the most frequent network words are kept in a table.
-COMMON = 2048
+PART = 3_000_000
+#: Rounds of one walk through a corpus that is large enough for them.
+ROUNDS = 8
+#: The corpus is walked through again while fewer training tokens were met than this,
+#: unless the last walk lowered the loss by a smaller share than LEAST_GAIN.
+ENOUGH, LEAST_GAIN = 20_000_000, 0.005
 #: Weights that are averaged together.
 BLOCK = 1 << 16
 
@@ -59,13 +66,14 @@ class Vocabulary(NamedTuple):
     class_tokens: np.ndarray  # training tokens and distinct words in each class
     class_words: np.ndarray
     shares: np.ndarray  # of all training tokens, by network word
+    far: np.ndarray  # what each network word counts as two places before a word
     tokens: int
     distinct: int
 
 
 class Network(NamedTuple):
     near: np.ndarray  # context vectors of the word before
-    far: np.ndarray  # and of the one before that
+    far: np.ndarray  # and of the one before that; only the first FAR network words have one
     word: np.ndarray
     bias: np.ndarray
 
@@ -122,8 +130,10 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     np.add.at(shares, ids[own], n[own])
     shares[1 : 1 + CLASSES] += tokens
     shares[0] += n[hashes == END].sum()
+    far = np.arange(len(shares), dtype=np.int32)
+    far[ids[own]] = np.where(ids[own] < FAR, ids[own], 1 + kinds[own])
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], n[order], ids[order], tokens, words, shares / shares.sum(), int(total), int(distinct))
+    return Vocabulary(hashes[order], n[order], ids[order], tokens, words, shares / shares.sum(), far, int(total), int(distinct))
 
 
 def look_up(vocab: Vocabulary, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,13 +151,14 @@ def network_words(vocab: Vocabulary, hashes: np.ndarray, kinds: np.ndarray, rows
     word[hashes == END] = 0
     near, far = np.zeros_like(word), np.zeros_like(word)
     near[1:] = np.where(rows[1:] == rows[:-1], word[:-1], 0)
-    far[2:] = np.where(rows[2:] == rows[:-2], word[:-2], 0)
+    far[2:] = np.where(rows[2:] == rows[:-2], vocab.far[word[:-2]], 0)
     return word, near, far
 
 
 def start_network(vocab: Vocabulary, seed: int = 3) -> Network:
     rng = np.random.default_rng(seed)
-    near, far, word = (rng.normal(0, 0.1, (len(vocab.shares), WIDTH)).astype(np.float32) for _ in range(3))
+    size = len(vocab.shares)
+    near, far, word = (rng.normal(0, 0.1, (n, WIDTH)).astype(np.float32) for n in (size, min(size, FAR), size))
     return Network(near, far, word, np.log(vocab.shares).astype(np.float32))
 
 
@@ -170,7 +181,7 @@ def train_on(net: Network, seen: Network, vocab: Vocabulary, words: np.ndarray,
     far, which set each weight's step.
     """
     near, far = np.zeros_like(words), np.zeros_like(words)
-    near[1:], far[2:] = words[:-1], words[:-2]
+    near[1:], far[2:] = words[:-1], vocab.far[words[:-2]]
     far[near == 0] = 0
     log_noise, upto = np.log(NOISE * vocab.shares).astype(np.float32), np.cumsum(vocab.shares)
     order, loss = rng.permutation(len(words)), 0.0
@@ -196,7 +207,7 @@ def train_on(net: Network, seen: Network, vocab: Vocabulary, words: np.ndarray,
 
 
 def encoded(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """The network words of each text as 32-bit numbers, written once in parts of about :data:`PART` tokens."""
+    """The network words of each text as 32-bit numbers, written once, with the round of training that each belongs to."""
     shared = docs.sparkSession.sparkContext.broadcast(vocab)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,11 +221,15 @@ def encoded(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
                 )
 
     words = docs.select("text").mapInArrow(run, "words BINARY")
-    return materialize(words.repartition(max(1, round(vocab.tokens / PART))), "network_words")
+    rounds = min(ROUNDS, max(1, round(vocab.tokens / PART)))
+    tasks = max(1, round(vocab.tokens / rounds / PART))
+    # Texts get their round from their content, so that a repeated task deals them the same way.
+    turn = F.pmod(F.xxhash64("words"), F.lit(rounds)).cast("int")
+    return materialize(words.withColumn("round", turn).repartition(rounds * tasks), "network_words")
 
 
-def train_round(texts: DataFrame, vocab: Vocabulary, weights: np.ndarray, turn: int) -> tuple[np.ndarray, float]:
-    """Every task trains from the same ``weights`` on its own texts; their average by tokens, and the loss per token."""
+def train_round(texts: DataFrame, vocab: Vocabulary, weights: np.ndarray, turn: int) -> tuple[np.ndarray, float, int]:
+    """Every task trains from the same ``weights`` on its own texts; their average by tokens, the sum of losses, and the tokens met."""
     shared = texts.sparkSession.sparkContext.broadcast((vocab, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,59 +261,48 @@ def train_round(texts: DataFrame, vocab: Vocabulary, weights: np.ndarray, turn:
     blocks = sorted(texts.mapInArrow(run, schema).groupBy("block").applyInArrow(average, schema).collect())
     shared.unpersist()
     if not blocks:
-        return weights, 0.0
-    return np.frombuffer(b"".join(r.weights for r in blocks), np.float32), blocks[0].loss / blocks[0].seen
+        return weights, 0.0, 0
+    return np.frombuffer(b"".join(r.weights for r in blocks), np.float32), blocks[0].loss, blocks[0].seen
 
 
 def networks(weights: np.ndarray, size: int) -> tuple[Network, Network]:
     """Views of the network and of its squared gradients in one row of ``weights``."""
-    shapes = [(size, WIDTH)] * 3 + [(size,)]
+    shapes = [(size, WIDTH), (min(size, FAR), WIDTH), (size, WIDTH), (size,)]
     parts = np.split(weights, np.cumsum([np.prod(s) for s in shapes * 2])[:-1])
     views = [p.reshape(s) for p, s in zip(parts, shapes * 2)]
     return Network(*views[:4]), Network(*views[4:])
 
 
 def train(docs: DataFrame, vocab: Vocabulary) -> Network:
-    """Train on all of ``docs``, round after round from the average of the last one, until the loss stops falling."""
+    """Train on all of ``docs``, round after round, each from the average of the last one."""
     texts, start = encoded(docs, vocab), start_network(vocab)
     weights = np.concatenate([x.ravel() for x in start] + [np.ones(x.size, np.float32) for x in start])
+    rounds = [r["round"] for r in texts.select("round").distinct().orderBy("round").collect()]
     before = np.inf
-    for turn in count():
-        weights, loss = train_round(texts, vocab, weights, turn)
-        if before - loss < LEAST_GAIN * loss or not loss:
+    for walk in count(1):
+        total, seen = 0.0, 0
+        for turn in rounds:
+            own = texts.where(F.col("round") == turn)
+            tasks = max(1, round(vocab.tokens / len(rounds) / PART))
+            weights, loss, met = train_round(own.select("words").coalesce(tasks), vocab, weights, walk * ROUNDS + turn)
+            total, seen = total + loss, seen + met
+        loss = total / max(seen, 1)
+        if walk * seen >= ENOUGH or before - loss < LEAST_GAIN * loss or not seen:
             return networks(weights, len(vocab.shares))[0]
         before = loss
 
 
-def normalisers(net: Network, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the sum over all words, for each context (word before, word before that)."""
-    out, words = np.zeros(len(near), np.float32), np.concatenate((net.word, net.bias[:, None]), 1).T
-    for at in range(0, len(near), 128):
-        context = net.near.take(near[at : at + 128], 0) + net.far.take(far[at : at + 128], 0)
-        scores = np.concatenate((context, np.ones((len(context), 1), np.float32)), 1) @ words
-        top = scores.max(1)
-        scores -= top[:, None]
-        out[at : at + 128] = top + np.log(np.exp(scores, out=scores).sum(1))
-    return out
+def normalisers(net: Network) -> np.ndarray:
+    """Natural logarithm of the sum over all words, for every context: rows by word before, columns by the one before that.
 
-
-def common_normalisers(net: Network) -> np.ndarray:
-    """The same for all pairs of the first :data:`COMMON` network words, the most frequent ones."""
-    near, far, out = net.near[:COMMON].astype(float), net.far[:COMMON].astype(float), 0.0
-    for at in range(0, len(net.bias), 4096):
-        word = net.word[at : at + 4096].T
-        out = out + np.exp(near @ word) @ np.exp(far @ word + net.bias[at : at + 4096]).T
-    return np.log(out).astype(np.float32)
-
-
-def context_normalisers(net: Network, common: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-    """The normaliser of every token, from the table or else once for each context that occurs."""
-    known = (near < len(common)) & (far < len(common))
-    out = np.zeros(len(near), np.float32)
-    out[known] = common[near[known], far[known]]
-    pairs, at = np.unique(near[~known] * len(net.bias) + far[~known], return_inverse=True)
-    out[~known] = normalisers(net, *np.divmod(pairs, len(net.bias)))[at]
-    return out
+    The exponential of a score is a product of one factor for each of the two
+    words, so the sums of all contexts are one matrix product.
+    """
+    out = np.zeros((len(net.near), len(net.far)), np.float32)
+    for at in range(0, len(net.bias), 2048):
+        words, bias = net.word[at : at + 2048].T, net.bias[at : at + 2048]
+        out += np.exp(net.near @ words) @ np.exp(net.far @ words + bias).T
+    return np.log(out)
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, vocab: Vocabulary, net: Network) -> DataFrame:
@@ -308,20 +312,20 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocab: Vocabulary, net: Netw
     tokens, ``score`` is the model's probability of the text. ``docs`` has an
     integer ``doc_id`` and a ``text``; a null text is just its end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocab, net, common_normalisers(net)))
+    shared = docs.sparkSession.sparkContext.broadcast((vocab, net, normalisers(net)))
     whole = np.log10(vocab.tokens + SMOOTH * (vocab.distinct + 1))
     in_class = np.log10(vocab.class_tokens + SMOOTH * (vocab.class_words + 1))
     names = ["row", "doc_id", "hash", "n", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, net, common = shared.value
+        vocab, net, table = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
                 texts, (hashes, kinds, rows) = part.num_rows, tokens_of(part.column("text"))
                 word, near, far = network_words(vocab, hashes, kinds, rows)
                 at, often = look_up(vocab, hashes)
                 count = np.where(often, vocab.counts[at] if len(at) and len(vocab.counts) else 0, 0)
-                model = ((net.near[near] + net.far[far]) * net.word[word]).sum(1) + net.bias[word] - context_normalisers(net, common, near, far)
+                model = ((net.near[near] + net.far[far]) * net.word[word]).sum(1) + net.bias[word] - table[near, far]
                 shaped = (word > 0) & (word <= CLASSES)
                 share = np.where(often, np.log10(count + SMOOTH), 0.0)
                 base = share - whole
@@ -329,16 +333,17 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocab: Vocabulary, net: Netw
                 # What a frequent word adds is known here; of the others the count is still to come.
                 totals = [np.bincount(rows, x, texts) for x in (np.ones(len(rows)), often & (count > 0), base, score)]
                 rare = np.flatnonzero(~often)
-                key, first, times = np.unique(
-                    np.stack([rows[rare].astype(np.uint64), hashes[rare]], 1).view("u8,u8").ravel(), return_index=True, return_counts=True
-                )
-                who = rows[rare[first]]
+                rare = rare[np.argsort(hashes[rare], kind="stable")]
+                # Texts stay in order within a word, so that equal pairs of both lie side by side.
+                new = np.flatnonzero((np.diff(hashes[rare], prepend=~hashes[rare[:1]]) != 0) | (np.diff(rows[rare], prepend=-1) != 0))
+                first, times = rare[new], np.diff(new, append=len(rare))
+                who = rows[first]
                 ids = part.column("row").to_numpy()
-                none = np.zeros(len(key))
+                none = np.zeros(len(first))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate((ids, ids[who]))),
-                    pa.concat_arrays([part.column("doc_id"), pa.nulls(len(key), pa.int64())]),
-                    pa.array(np.concatenate((ids * 2 + 1, hashes[rare[first]].view(np.int64)))),
+                    pa.concat_arrays([part.column("doc_id"), pa.nulls(len(first), pa.int64())]),
+                    pa.array(np.concatenate((ids * 2 + 1, hashes[first].view(np.int64)))),
                     pa.array(np.concatenate((np.zeros(texts, np.int64), times))),
                     *(pa.array(np.concatenate((t, none)).astype(kind)) for t, kind in zip(totals, (np.int64, np.int64, float, float))),
                 ], names)

@@ -43,7 +43,7 @@ def test_probabilities_add_up_and_order_is_learned(spark):
     counts = word_counts(docs)
     vocab = vocabulary(counts)
     net = train(docs, vocab)
-    scores = (net.near[3] + net.far[5]) @ net.word.T + net.bias - normalisers(net, np.array([3]), np.array([5]))
+    scores = (net.near[3] + net.far[5]) @ net.word.T + net.bias - normalisers(net)[3, 5]
     assert np.exp(scores).sum() == pytest.approx(1, abs=1e-4)
     rows = frame(spark, [(1, "red fish blue bird " * 9), (2, "red blue bird fish " * 9), (None, None)])
     got = {r.doc_id: r for r in score_texts(rows, counts, vocab, net).collect()}
@@ -55,10 +55,12 @@ def test_every_frequent_word_has_its_own_vectors(spark):
     vocab = vocabulary(word_counts(frame(spark, [(i, " ".join(f"w{k}" for k in range(3000))) for i in range(12)])))
     assert len(np.unique(vocab.ids[vocab.ids > log_bilinear.CLASSES])) == 3000
     net = log_bilinear.start_network(vocab)
-    near, far = np.array([0, 2047, 2048, 3000, 7]), np.array([5, 2047, 3, 3000, 2500])
-    got = log_bilinear.context_normalisers(net, log_bilinear.common_normalisers(net), near, far)
+    near, far = np.array([0, 2047, 2048, 3000, 7]), np.array([5, 511, 3, 300, 250])
     scores = (net.near[near] + net.far[far]).astype(float) @ net.word.T + net.bias
-    assert got == pytest.approx(np.log(np.exp(scores).sum(1)), abs=1e-4)
+    assert normalisers(net)[near, far] == pytest.approx(np.log(np.exp(scores).sum(1)), abs=1e-4)
+    # Two places back the most frequent words stand for themselves and the others for their class.
+    own = vocab.ids[vocab.ids > log_bilinear.CLASSES]
+    assert (vocab.far[own] == np.where(own < log_bilinear.FAR, own, vocab.far[own])).all() and vocab.far.max() < log_bilinear.FAR
 
 
 def chain_texts(seed, texts):
@@ -73,7 +75,7 @@ def chain_texts(seed, texts):
     return out
 
 
-def test_layout_does_not_limit_learning(spark):
+def test_layout_does_not_limit_learning(spark, monkeypatch):
     docs, held_out = frame(spark, chain_texts(1, 400)), frame(spark, chain_texts(2, 50))
     counts = word_counts(docs)
     vocab = vocabulary(counts)
@@ -85,6 +87,10 @@ def test_layout_does_not_limit_learning(spark):
     whole = gain(docs.coalesce(1))
     assert whole > 0.5
     assert gain(docs.repartition(64)) == pytest.approx(whole, rel=0.1)
+    # Eight parts that are trained side by side, two at a time.
+    monkeypatch.setattr(log_bilinear, "PART", 40_400 // 8)
+    monkeypatch.setattr(log_bilinear, "ROUNDS", 4)
+    assert gain(docs) == pytest.approx(whole, rel=0.15)
 
 
 def test_no_rows(spark):
