@@ -47,6 +47,28 @@ def test_links_at_the_end_of_an_article_go():
     assert text.count("prose") == 45 and "Story 9" not in text
 
 
+@pytest.mark.parametrize("frame", [
+    "<div class='has-sidebar'>{}</div>", "<div class=no-ads>{}</div>", "<div id=social-app><div class=banner-page>{}</div></div>",
+    "<form action=/>{}</form>",
+])
+@pytest.mark.parametrize("body", [f"<article>{BODY}</article>", f"<main>{BODY}</main>", f"<div>{BODY}</div>"])
+def test_names_of_the_page_frame_remove_nothing(frame, body):
+    assert main_text(frame.format(AROUND.format(body))) == WANT
+    assert main_text(AROUND.format(frame.format(body))) == WANT
+
+
+def test_references_that_close_an_article_stay():
+    prose = "<p>" + "Words that read like prose. " * 15 + "</p>"
+    sources = "".join(f"<li><a href='https://example.org/{i}'>Source {i}</a></li>" for i in range(8))
+    text = main_text(AROUND.format(f"<article>{prose * 3}<h2>Sources</h2><ol>{sources}</ol></article>"))
+    assert text.splitlines()[3:] == ["Sources", *(f"Source {i}" for i in range(8))]
+
+
+def test_unseen_parts_within_a_line_leave_it_whole():
+    line = "One <script>var a = '<p>';</script>line <svg><title>icon</title></svg>of <span class=advert>Buy now!</span>text<span hidden>x</span>."
+    assert main_text(f"<article><p>{line}</p></article>") == "One line of text."
+
+
 def test_tiny_and_broken_pages():
     assert main_text(AROUND.format("<article><p>Hi.</p></article>")) == "Hi."
     assert main_text("<article><p>One<p>Two</article") == "One\nTwo"
