@@ -48,6 +48,21 @@ def encoder(ranks: bytes, added: bytes):
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens=special)
 
 
+@lru_cache(1)
+def library_encoder(file: bytes):
+    """The tokenizer library on the same vocabulary: slower, but it takes texts that :func:`encoder` refuses."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(file.decode())
+
+
+def token_ids(text: str, ranks: bytes, file: bytes) -> list[int]:
+    try:
+        return encoder(ranks, file).encode(text, allowed_special="all")
+    except ValueError:  # a very long run of one kind of character
+        return library_encoder(file).encode(text, add_special_tokens=False).ids
+
+
 def piece_bounds(n: int, size: int = SEQUENCE) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: all full but the first."""
     first = n - (n - 1) // size * size
@@ -69,12 +84,12 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, wit
     names = [c.split()[0] for c in schema.split(", ")] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, used = encoder(*shared.value).encode, TaskContext.get().partitionId(), Counter()
+        task, used = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.array([*encode(text or "", allowed_special="all"), END_ID], "<u4")
+                    ids = np.array([*token_ids(text or "", *shared.value), END_ID], "<u4")
                     for k, (at, n) in enumerate(piece_bounds(len(ids), size)):
                         own = ids[at : at + n]
                         rows.append((doc_id, k, at, n, zlib.crc32(own.tobytes()), task, used[n], own.view("<i4"))[: len(names)])

@@ -34,7 +34,7 @@ def test_piece_bounds():
 
 
 def test_round_trip(spark):
-    texts = random_texts(3, 60, 300) + ODD_TEXTS + ["<|endoftext|> x", "a <|endoftext|> b", "a\n\n  b \n c"]
+    texts = random_texts(3, 60, 300) + ODD_TEXTS + ["<|endoftext|> x", "a <|endoftext|> b", "a\n\n  b \n c", " " * 1_000_000 + "x"]
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(0, texts[0], 1)]
     docs = frame(spark, rows, "doc_id LONG, text STRING, length INT")
     packed = pack_documents(docs, default_vocabulary(), with_ids=True).collect()
