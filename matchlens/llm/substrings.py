@@ -104,9 +104,12 @@ def _first_in_batch(width: int, parts: int):
             if not len(rows):
                 continue
             ids = batch.column("doc_id").to_numpy()[rows]
-            order = np.argsort(hashes, kind="stable")
+            order = np.lexsort((start, ids, hashes))
+            head = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+            first = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+            # Rows that share an id can repeat the earliest window itself.
             again = np.zeros(len(order), bool)
-            again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+            again[order] = (ids[order] != ids[first]) | (start[order] != start[first])
             out = []
             # Windows seen earlier in this batch are settled: they travel without a hash.
             if again.any():

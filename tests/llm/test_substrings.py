@@ -44,5 +44,6 @@ def test_repeated_ids_null_ids_and_clashing_columns(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(1, text, 7, "x"), (1, text, 7, "x"), (2, text, 7, "y"), (None, text, 7, "z")]
     docs = frame(spark, rows, "doc_id LONG, text STRING, n_words INT, found STRING")
-    got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeats(docs).collect())
-    assert got == [(0, 30, 0), (1, 30, 0), (1, 30, 0), (2, 30, 30)]
+    for layout in (docs, docs.coalesce(1), docs.repartition(4)):
+        got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeats(layout).collect())
+        assert got == [(0, 30, 0), (1, 30, 0), (1, 30, 0), (2, 30, 30)]
