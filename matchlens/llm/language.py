@@ -73,8 +73,8 @@ def emissions(words: Words, weights: np.ndarray) -> np.ndarray:
     return out
 
 
-def marginals(scores: np.ndarray, first: np.ndarray, length: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Forward-backward over runs of words: the probability of each language at each word.
+def forward_backward(scores: np.ndarray, first: np.ndarray, length: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of each word, what the run up to it and the run after it say about its language, each up to a factor.
 
     Run ``i`` covers ``length[i]`` rows of ``scores`` from ``first[i]`` on; all
     runs advance together, so the number of steps is the longest run's.
@@ -94,10 +94,23 @@ def marginals(scores: np.ndarray, first: np.ndarray, length: np.ndarray, moves:
         at = first[: alive[t]] + t
         now = (back[at] * local[at]) @ step.T
         back[at - 1] = now / now.sum(1, keepdims=True)
+    return ahead, back
+
+
+def marginals(scores: np.ndarray, first: np.ndarray, length: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The probability of each language at each word of the runs."""
+    ahead, back = forward_backward(scores, first, length, moves)
     both = ahead * back
     return both / both.sum(1, keepdims=True)
 
 
+def transitions(scores: np.ndarray, ahead: np.ndarray, back: np.ndarray, moves: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Expected number of moves from each language to each other one, between the words ``pairs`` and the next ones."""
+    after = np.exp(scores - scores.max(1, keepdims=True))[pairs + 1] * back[pairs + 1]
+    joint = ahead[pairs, :, None] * np.exp(moves - moves.max()) * after[:, None, :]
+    return (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+
+
 def word_languages(words: Words, model: Model) -> np.ndarray:
     """The probability of each language for each word of each text.
 
@@ -148,17 +161,17 @@ def fit(texts: list[str], languages: list[str], rounds: int = 4, seed: int = 7)
         want = np.repeat(label[text].ravel(), run)
         own = Words(words.data, words.start[at], words.end[at], np.arange(65) * run * runs)
         scores, first = emissions(own, weights), own.first[:-1]
-        got = marginals(scores, first, np.diff(own.first), moves)
-        gap = got.copy()
+        ahead, back = forward_backward(scores, first, np.diff(own.first), moves)
+        gap = ahead * back
+        gap /= gap.sum(1, keepdims=True)
         gap[np.arange(len(want)), want] -= 1
         grad = np.zeros_like(weights)
         for slot, word in features(own):
             for k in range(len(names)):
                 grad[:, k] += np.bincount(slot, gap[word, k], SLOTS)
-        # Expected transitions from neighbouring marginals, against those of the labels.
+        # Expected transitions against those of the labels.
         pairs = np.setdiff1d(np.arange(len(want) - 1), own.first[1:] - 1)
-        joint = got[pairs, :, None] * np.exp(moves) * got[pairs + 1, None, :]
-        turn = (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+        turn = transitions(scores, ahead, back, moves, pairs)
         np.subtract.at(turn, (want[pairs], want[pairs + 1]), 1)
         for value, g, seen, rate in ((weights, grad, seen_w, 0.1), (moves, turn, seen_m, 0.05)):
             seen += g * g

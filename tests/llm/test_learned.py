@@ -43,13 +43,18 @@ def test_code_switched_words():
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(4, 2)).astype(np.float32), rng.normal(size=(2, 2)).astype(np.float32)
-    total = np.zeros((4, 2))
+    total, moved = np.zeros((4, 2)), np.zeros((2, 2))
     for path in np.ndindex(2, 2, 2, 2):
         weight = np.exp(sum(scores[i, y] for i, y in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
         for i, y in enumerate(path):
             total[i, y] += weight
+        for a, b in zip(path, path[1:]):
+            moved[a, b] += weight
     got = language.marginals(scores, np.array([0]), np.array([4]), moves)
     assert np.allclose(got, total / total.sum(1, keepdims=True), atol=1e-5)
+    ahead, back = language.forward_backward(scores, np.array([0]), np.array([4]), moves)
+    expected = language.transitions(scores, ahead, back, moves, np.arange(3))
+    assert np.allclose(expected, moved / total[0].sum(), atol=1e-5)
 
 
 def test_odd_rows_and_empty_tables(spark):
