@@ -11,7 +11,8 @@ The pages stream is read with a fixed schema. Each micro-batch:
 
 A batch never reads what earlier ones stored. :func:`stored_matches` reads the
 table with one row per match, by the same rule across all batches, so the
-order in which pages arrive does not matter. A replayed batch (after a stop)
+order in which pages arrive does not matter. Now and then the batches are
+merged, so that a read costs one copy of each match plus the latest batches. A replayed batch (after a stop)
 is skipped if it already committed.
 """
 
@@ -25,11 +26,15 @@ from pyspark.sql import functions as F
 from matchlens.plans.etl import with_provenance
 from matchlens.session import run_id, workspace
 from matchlens.sources.pages import n_players, page_matches, parse_pages
-from matchlens.sources.sinks import materialize
+from matchlens.sources.sinks import materialize, subfolders
 from matchlens.streaming.sink import batch_committed, committed_attempts
 from matchlens.streaming.sources import stream_table
 
 NO_ID = "match without id"
+#: Beside the folder of batches lies that of merged matches, in ranges of so many ids.
+MERGED, MERGE_WIDTH = "_merged", 100_000_000
+#: Batches that may wait for a merge when a run ends.
+UNMERGED = 16
 OUTPUT_COLUMNS = [
     "match_id", "match_seq_num", "start_time", "duration", "radiant_win", "lobby_type", "leagueid",
     "n_players", "file_name",
@@ -50,19 +55,59 @@ def _matches_of_batch(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _batch_of(path: str) -> int:
+    return int(path.rsplit("batch_id=", 1)[1].split("/")[0])
+
+
+def merged_ranges(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str]]:
+    """The last batch that was merged (-1: none), and the newest folder of each range of match ids."""
+    last, newest = -1, {}
+    for path in committed_attempts(spark, f"{table_dir}{MERGED}"):
+        last = _batch_of(path)
+        newest |= {name: f"{path}/{name}" for name in subfolders(spark, path) if name.startswith("ids=")}
+    return last, newest
+
+
+def unmerged_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    last, _ = merged_ranges(spark, table_dir)
+    return [path for path in committed_attempts(spark, table_dir) if _batch_of(path) > last]
+
+
+def _first_landed(rows: DataFrame) -> DataFrame:
+    copy = F.struct(*[c for c in rows.columns if c != "match_id"])
+    best = rows.groupBy("match_id").agg(F.min_by(copy, F.struct("landed_at", "file_name")).alias("copy"))
+    return best.select("match_id", "copy.*")
+
+
 def stored_matches(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The match table: of each match the copy from the page that landed first.
 
     Batches only append, so a page that arrives late can still supply the
-    copy that counts; which one does is settled here.
+    copy that counts; which one does is settled here, between the merged
+    matches and the batches since the last merge.
     """
-    paths = committed_attempts(spark, table_dir)
-    if not paths:
-        return None
-    rows = spark.read.parquet(*paths)
-    copy = F.struct(*[c for c in rows.columns if c != "match_id"])
-    best = rows.groupBy("match_id").agg(F.min_by(copy, F.struct("landed_at", "file_name")).alias("copy"))
-    return best.select("match_id", "copy.*")
+    recent, (_, ranges) = unmerged_batches(spark, table_dir), merged_ranges(spark, table_dir)
+    paths = [*ranges.values(), *recent]
+    return _first_landed(spark.read.parquet(*paths)) if paths else None
+
+
+def merge_batches(spark: SparkSession, table_dir: str, width: int = MERGE_WIDTH) -> None:
+    """Merge all batches since the last merge into the ranges of match ids that they touch.
+
+    A merged match keeps the page it came from, so an older page that arrives
+    later still replaces it. Ranges without new matches are neither read nor
+    written. A merge that stops halfway is ignored by readers.
+    """
+    recent, (_, ranges) = unmerged_batches(spark, table_dir), merged_ranges(spark, table_dir)
+    if not recent:
+        return
+    key = F.floor(F.col("match_id") / width)
+    new = spark.read.parquet(*recent)
+    touched = {f"ids={row.ids}" for row in new.select(key.alias("ids")).distinct().collect()}
+    rows = spark.read.parquet(*recent, *[path for name, path in ranges.items() if name in touched])
+    merged = _first_landed(rows).withColumn("ids", key).repartition("ids")
+    target = f"{table_dir}{MERGED}/batch_id={_batch_of(recent[-1]):012d}/attempt={run_id()}"
+    merged.write.mode("errorifexists").partitionBy("ids").parquet(target)
 
 
 def page_batch_writer(table_dir: str, quarantine_dir: str, started: dt.datetime):
@@ -96,6 +141,8 @@ def run_ingest_match_pages(
         .start()
     )
     query.awaitTermination()
+    if len(unmerged_batches(spark, f"{work}/matches")) > UNMERGED:
+        merge_batches(spark, f"{work}/matches")
     stored = stored_matches(spark, f"{work}/matches")
     if stored is None:
         return spark.createDataFrame(

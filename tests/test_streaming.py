@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import shutil
 import tempfile
@@ -68,6 +70,33 @@ def test_ingest_pages_restart_never_duplicates(spark, sf001):
     assert len(ids) == assert_matches_sql(out.drop("file_name").select("match_id"), "SELECT match_id FROM (" + ingest.INGEST_MATCH_PAGES_SQL + ")", sf001)
 
 
+def test_the_page_that_landed_first_wins_however_batches_are_merged(spark, tmp_path):
+    """Made-up pages, the oldest of which arrives last."""
+    def page(name, minute, *matches):
+        body = json.dumps({"result": {"matches": [{"match_id": i, "duration": d} for i, d in matches]}})
+        return name, dt.datetime(2026, 5, 1, 12, minute), body
+
+    table = str(tmp_path / "matches")
+    write = ingest.page_batch_writer(table, str(tmp_path / "bad"), dt.datetime(2026, 5, 2))
+    batches = [
+        [page("b", 5, (1, 50), (1, 51), (2, 50), ("7", 1))], [page("c", 6, (250, 60), (2, 61))], [page("d", 7, (3, 70)), page("a", 5, (2, 49))],
+        [page("late", 1, (2, 10), (250, 10))],
+    ]
+    for number, pages in enumerate(batches):
+        write(spark.createDataFrame(pages, "file_name STRING, landed_at TIMESTAMP, body STRING"), number)
+        if number in (0, 1, 3):
+            ingest.merge_batches(spark, table, width=100)
+            assert ingest.merged_ranges(spark, table)[0] == number
+        found = {r.match_id: (r.duration, r.file_name) for r in ingest.stored_matches(spark, table).collect()}
+        want = [
+            {1: (50, "b"), 2: (50, "b")}, {1: (50, "b"), 2: (50, "b"), 250: (60, "c")},
+            {1: (50, "b"), 2: (49, "a"), 3: (70, "d"), 250: (60, "c")}, {1: (50, "b"), 2: (10, "late"), 3: (70, "d"), 250: (10, "late")},
+        ][number]
+        assert found == want
+    assert sorted(ingest.merged_ranges(spark, table)[1]) == ["ids=0", "ids=2"]
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [ingest.NO_ID]
+
+
 def test_daily_volume_and_pick_counts_restart(spark, sf001):
     from pyspark.sql import functions as F
 
