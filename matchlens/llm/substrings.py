@@ -7,9 +7,14 @@ overlapping repeated windows merge into maximal intervals.
 
 How it runs: a task first drops the windows that it has already seen itself,
 so a passage shared by a third of the corpus leaves each batch of rows once.
-What remains is dealt out in parts as packed byte arrays (about ten bytes a
-window), equal windows to the same part, and each part is sorted on its own.
-Only the starts of repeated windows travel back to the documents.
+What remains is dealt out in parts as packed byte arrays (about fifteen bytes
+a window), equal windows to the same part, and each part is sorted on its own.
+The number of parts follows the size of the corpus, and windows around a very
+common phrase are spread over all parts, so a part stays small. Only the starts
+of repeated windows travel back to the documents.
+
+Windows count as equal when 96 bits of two independent hashes agree. Among
+10**13 windows the chance that any two different ones do is below one percent.
 """
 
 from __future__ import annotations
@@ -24,12 +29,15 @@ from pyspark.sql import functions as F
 from matchlens.llm.text import mixed, read_corpus, slices, split_words, word_hashes
 from matchlens.sources.sinks import materialize
 
-#: Odd multiplier of the window hash and its inverse modulo 2**64.
-STEP = 0xD1342543DE82EF95
-BACK = pow(STEP, -1, 1 << 64)
+#: Odd multipliers of the two window hashes (arithmetic modulo 2**64).
+STEP, SECOND_STEP = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 #: Bytes of text whose windows are compared before they leave the task.
 RUN = 8 << 20
-WINDOWS = "part INT, doc_id BINARY, n BINARY, start BINARY, hash BINARY"
+#: Bytes of text for each part that windows are dealt out to.
+PART = 8 << 20
+#: A phrase is common if so many windows would follow it into one part; one document in SAMPLE is asked.
+COMMON, SAMPLE = 250_000, 100
+BLOCK = ("doc_id", "n", "start", "hash", "tail")
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -42,13 +50,13 @@ def unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, width: int, step: int = STEP) -> np.ndarray:
     """Hash of each run of ``width`` word hashes, from one running sum (arithmetic modulo 2**64)."""
     if len(words) < width:
         return np.zeros(0, np.uint64)
-    powers = np.multiply.accumulate(np.full(len(words), STEP, np.uint64))
+    powers = np.multiply.accumulate(np.full(len(words), step, np.uint64))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)))
-    inverse = np.multiply.accumulate(np.full(len(words) - width + 1, BACK, np.uint64))
+    inverse = np.multiply.accumulate(np.full(len(words) - width + 1, pow(step, -1, 1 << 64), np.uint64))
     return mixed((total[width:] - total[:-width]) * inverse)
 
 
@@ -66,8 +74,13 @@ def anchors(words: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
+def window_tails(words: np.ndarray, width: int) -> np.ndarray:
+    """32 more bits of each window, independent of its hash."""
+    return (window_hashes(mixed(words + np.uint64(1)), width, SECOND_STEP) >> np.uint64(32)).astype(np.uint32)
+
+
 def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    """Row, first word, hash and anchor of every window of the batch."""
+    """Row, first word, hash, further hash bits and anchor of every window of the batch."""
     found, row = [], 0
     for part in slices(batch, "text"):
         words = split_words(part.column("text"))
@@ -78,12 +91,13 @@ def _windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
         start = np.arange(len(rows)) - words.first[rows]
         inside = np.flatnonzero(rows[: len(hashes)] == rows[width - 1 :]) if len(hashes) else []
         near = anchors(own, width)[inside] if len(hashes) else hashes
-        found.append((rows[inside] + row, start[inside].astype(np.uint32), hashes[inside], near))
+        tails = window_tails(own, width)[inside]
+        found.append((rows[inside] + row, start[inside].astype(np.uint32), hashes[inside], tails, near))
         row += part.num_rows
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _block(part: int, ids: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> dict:
+def _block(part: int, ids: np.ndarray, start: np.ndarray, hashes: np.ndarray, tails: np.ndarray) -> dict:
     """Windows ordered by document and start: ids once per document, starts as differences."""
     edge = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
     return {
@@ -92,35 +106,62 @@ def _block(part: int, ids: np.ndarray, start: np.ndarray, hashes: np.ndarray) ->
         "n": packed(np.diff(np.append(edge, len(ids))).astype(np.uint32)),
         "start": packed(np.diff(start, prepend=start[:0].dtype.type(0))),
         "hash": packed(hashes),
+        "tail": packed(tails),
     }
 
 
-def _first_in_batch(width: int, parts: int):
-    schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("doc_id", "n", "start", "hash"))])
+def _first_of_equals(order: np.ndarray, hashes: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    """For windows in an ``order`` that puts equal ones side by side, the first of each one's equals."""
+    head = np.ones(len(order), bool)
+    head[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (tails[order[1:]] != tails[order[:-1]])
+    return order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+
+
+def common_anchors(docs: DataFrame, width: int) -> np.ndarray:
+    """Sorted anchors that many windows share, estimated from a sample of the documents.
+
+    They only decide which part a window goes to, never whether it is a repeat.
+    There is at most one for every ``COMMON`` windows of the corpus.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text", RUN)):
+            near, n = np.unique(_windows(batch, width)[-1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(near.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    asked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).mapInArrow(count, "anchor LONG, n LONG")
+    found = asked.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") * SAMPLE > COMMON).select("anchor")
+    return np.sort(found.toPandas()["anchor"].to_numpy(np.int64).view(np.uint64))
+
+
+def _first_in_batch(width: int, parts: int, common: np.ndarray):
+    schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in BLOCK)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part.sort_by("doc_id") for whole in batches for part in slices(whole, "text", RUN)):
-            rows, start, hashes, near = _windows(batch, width)
+            rows, start, hashes, tails, near = _windows(batch, width)
             if not len(rows):
                 continue
             ids = batch.column("doc_id").to_numpy()[rows]
-            order = np.lexsort((start, ids, hashes))
-            head = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-            first = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+            order = np.lexsort((start, ids, tails, hashes))
+            first = _first_of_equals(order, hashes, tails)
             # Rows that share an id can repeat the earliest window itself.
             again = np.zeros(len(order), bool)
             again[order] = (ids[order] != ids[first]) | (start[order] != start[first])
             out = []
             # Windows seen earlier in this batch are settled: they travel without a hash.
             if again.any():
-                out.append(_block(int(ids[0] % parts), ids[again], start[again], hashes[:0]))
+                out.append(_block(int(ids[0] % parts), ids[again], start[again], hashes[:0], tails[:0]))
+            if len(common):
+                shared = common[np.searchsorted(common, near).clip(max=len(common) - 1)] == near
+                near = np.where(shared, hashes, near)
             part = mixed(near) % np.uint64(parts)
             part[again] = parts
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(parts + 1))
             for k in range(parts):
                 if len(mine := order[edges[k] : edges[k + 1]]):
-                    out.append(_block(k, ids[mine], start[mine], hashes[mine]))
+                    out.append(_block(k, ids[mine], start[mine], hashes[mine], tails[mine]))
             yield pa.RecordBatch.from_pylist(out, schema)
 
     return run
@@ -128,22 +169,22 @@ def _first_in_batch(width: int, parts: int):
 
 def _later_windows(group: pa.Table) -> pa.Table:
     """Of one part: the starts of windows that are not the earliest of their hash, by document."""
-    ids, starts, hashes, settled = [], [], [], []
+    ids, starts, hashes, tails, settled = [], [], [], [], []
     for row in group.to_pylist():
         n = unpacked(row["n"], "u4")
         ids.append(np.repeat(unpacked(row["doc_id"], "i8"), n))
         starts.append(np.cumsum(unpacked(row["start"], "u4"), dtype=np.uint32))
         done = not row["hash"]
         hashes.append(np.zeros(len(ids[-1]), np.uint64) if done else unpacked(row["hash"], "u8"))
+        tails.append(np.zeros(len(ids[-1]), np.uint32) if done else unpacked(row["tail"], "u4"))
         settled.append(np.full(len(ids[-1]), done))
-    ids, starts, hashes, settled = map(np.concatenate, (ids, starts, hashes, settled))
+    ids, starts, hashes, tails, settled = map(np.concatenate, (ids, starts, hashes, tails, settled))
     fresh = np.flatnonzero(~settled)
     order = fresh[np.argsort(hashes[fresh])]
     twice = hashes[order[1:]] == hashes[order[:-1]]
     order = order[np.append(twice, False) | np.append(False, twice)] if len(order) else order
-    order = order[np.lexsort((starts[order], ids[order], hashes[order]))]
-    head = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-    first = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+    order = order[np.lexsort((starts[order], ids[order], tails[order], hashes[order]))]
+    first = _first_of_equals(order, hashes, tails)
     # Rows that share an id repeat the same window; that is one occurrence.
     later = (ids[order] != ids[first]) | (starts[order] != starts[first])
     found = np.concatenate((order[later], np.flatnonzero(settled)))
@@ -157,14 +198,16 @@ def _later_windows(group: pa.Table) -> pa.Table:
 def repeated_windows(docs: DataFrame, width: int = 20, parts: int | None = None) -> DataFrame:
     """``(doc_id, starts)``: first words of windows whose words also start earlier in the corpus.
 
-    A document can have several rows, one per part. By default there are two
-    parts per shuffle partition, and 64 at least.
+    A document can have several rows, one per part. By default there is a part
+    for every ``PART`` bytes of text, and 16 at least.
     """
-    spark = docs.sparkSession
-    parts = parts or max(64, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    windows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _first_in_batch(width, parts), WINDOWS
-    )
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = parts or max(16, -(-size // PART))
+    # A corpus that small has no phrase with COMMON windows.
+    common = common_anchors(docs, width) if size > COMMON else np.zeros(0, np.uint64)
+    blocks = "part INT, " + ", ".join(f"{c} BINARY" for c in BLOCK)
+    windows = docs.mapInArrow(_first_in_batch(width, parts, common), blocks)
     later = windows.groupBy("part").applyInArrow(_later_windows, "doc_id LONG, starts ARRAY<INT>")
     return materialize(later, "repeated_windows")
 
