@@ -34,7 +34,7 @@ STEP, SECOND_STEP = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 #: Bytes of text whose windows are compared before they leave the task.
 RUN = 8 << 20
 #: Bytes of text for each part that windows are dealt out to.
-PART = 8 << 20
+PART = 4 << 20
 #: A phrase is common if so many windows would follow it into one part; one document in SAMPLE is asked.
 COMMON, SAMPLE = 250_000, 100
 BLOCK = ("doc_id", "n", "start", "hash", "tail")
@@ -208,7 +208,8 @@ def repeated_windows(docs: DataFrame, width: int = 20, parts: int | None = None)
     common = common_anchors(docs, width) if size > COMMON else np.zeros(0, np.uint64)
     blocks = "part INT, " + ", ".join(f"{c} BINARY" for c in BLOCK)
     windows = docs.mapInArrow(_first_in_batch(width, parts, common), blocks)
-    later = windows.groupBy("part").applyInArrow(_later_windows, "doc_id LONG, starts ARRAY<INT>")
+    # As many partitions as parts: what one task reads doesn't grow with the corpus.
+    later = windows.repartition(parts, "part").groupBy("part").applyInArrow(_later_windows, "doc_id LONG, starts ARRAY<INT>")
     return materialize(later, "repeated_windows")
 
 
