@@ -38,7 +38,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-5,
+    rel_tol: float = 5e-5,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -49,11 +49,15 @@ def pagerank(
     With both teleport and dangling mass spread uniformly, the scores are
     proportional to the solution of ``y = (1 - d) / N + d * P y`` where ``P``
     holds only real out-links; so rounds need no global sum, and one
-    normalization at the end gives the scores. Rounds run in chunks of C;
+    normalization at the end gives the scores. Starting with a total of 1
+    leaves no error in the total where every vertex has an out-link; that
+    error would shrink slowest. Rounds run in chunks of C;
     since the round map contracts by ``d``, after a chunk from ``y_a`` to
     ``y_b`` the error of ``y_b`` is at most ``d^C / (1 - d^C) * |y_b - y_a|``
     (L1), and the loop stops once that is below the tolerance scaled by the
-    smallest possible score ``(1 - d) / N``.
+    smallest possible score ``(1 - d) / N``. That bound holds whatever a chunk
+    starts from, so after every second chunk the next one starts further along
+    the way that the scores are moving (Aitken's extrapolation).
     """
     nodes = _keep(vertices.select("id").distinct())
     n = nodes.count()
@@ -71,9 +75,9 @@ def pagerank(
     node_side = bounded_broadcast(nodes)
     factor = damping**CHUNK / (1.0 - damping**CHUNK)
     bound = 0.5 * rel_tol * (1.0 - damping) / n
-    y = _written(nodes.select("id", teleport.alias("score")))
+    y = _written(nodes.select("id", F.lit(1.0 / n).alias("score"), F.lit(0.0).alias("step")))
     while True:
-        start = y
+        start, y = y, y.select("id", "score")
         for _ in range(CHUNK):
             # One shuffle per round: each node's teleport share and its
             # incoming contributions are summed by a single grouped aggregate.
@@ -83,12 +87,17 @@ def pagerank(
             y = node_side.select("id", teleport.alias("score")).unionByName(contrib).groupBy("id").agg(
                 F.sum("score").alias("score")
             )
-        y = _written(y)
-        moved = y.join(start.withColumnRenamed("score", "old"), "id").select(
-            F.sum(F.abs(F.col("score") - F.col("old")))
-        ).first()[0]
-        if moved is None or factor * moved <= bound:
+        before = start.select("id", F.col("score").alias("old"), F.col("step").alias("last"))
+        y = _written(y.join(before, "id").select("id", "score", (F.col("score") - F.col("old")).alias("step"), "last"))
+        moved, along, length = y.select(
+            F.sum(F.abs("step")), F.sum(F.col("step") * F.col("last")), F.sum(F.col("last") * F.col("last"))
+        ).first()
+        if factor * moved <= bound:
             break
+        if length:
+            ratio = min(max(along / length, 0.0), damping**CHUNK)
+            ahead = F.col("score") + F.col("step") * F.lit(ratio / (1.0 - ratio))
+            y = y.select("id", ahead.alias("score"), F.lit(0.0).alias("step"))
     links.unpersist()
     nodes.unpersist()
     total = y.select(F.sum("score")).scalar()

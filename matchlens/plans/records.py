@@ -393,17 +393,28 @@ FROM t GROUP BY ALL
 
 
 def account_match_counts(matches: DataFrame) -> DataFrame:
-    """Per known account: distinct matches, distinct matches won, distinct heroes."""
-    base = match_rows(matches, ["radiant_win"], ["account_id", "hero_id"])
-    players = explode_players(base, ["account_id", "hero_id"], keep=("match_id", "radiant_win"))
+    """Per known account: distinct matches, distinct matches won, distinct heroes.
+
+    A match lists all its players in one row, so whether an entry is the
+    account's first in the match, or on its side, is known before any
+    shuffle, and counting those entries counts matches.
+    """
+    base = match_rows(matches, ["radiant_win"], ["account_id", "hero_id"]).withColumn("accounts", F.col("_players_account_id"))
+    players = explode_players(base, ["account_id", "hero_id"], keep=("match_id", "radiant_win", "accounts"))
     players = players.where(
         F.col("account_id").isNotNull() & (F.col("account_id") != F.lit(HIDDEN_ACCOUNT_ID))
     )
-    won = F.coalesce(won_at_position(F.col("pos")), F.lit(False))
-    return players.groupBy("account_id").agg(
-        F.count_distinct("match_id").alias("n_matches"),
-        F.count_distinct(F.when(won, F.col("match_id"))).alias("n_wins"),
-        F.count_distinct(F.when(F.col("hero_id") != 0, F.col("hero_id"))).alias("n_heroes"),
+    first = F.array_position("accounts", F.col("account_id")) == F.col("pos") + 1
+    on_side = F.when(F.col("pos") < 5, F.slice("accounts", 1, 5)).otherwise(F.slice("accounts", 6, F.size("accounts")))
+    first_on_side = F.array_position(on_side, F.col("account_id")) == F.when(F.col("pos") < 5, F.col("pos") + 1).otherwise(F.col("pos") - 4)
+    entries = players.select(
+        "account_id", first.alias("first"), (won_at_position(F.col("pos")) & first_on_side).alias("won"),
+        F.when(F.col("hero_id") != 0, F.col("hero_id")).alias("hero_id"),
+    )
+    return entries.groupBy("account_id").agg(
+        F.count_if("first").alias("n_matches"),
+        F.count_if("won").alias("n_wins"),
+        F.size(F.collect_set("hero_id")).cast("long").alias("n_heroes"),
     )
 
 
