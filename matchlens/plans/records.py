@@ -31,7 +31,7 @@ from matchlens.plans.common import (
     SEGMENTED_MATCHES_SQL,
     match_rows,
 )
-from matchlens.sources.sinks import publish_table
+from matchlens.sources.sinks import materialize, publish_table
 from matchlens.session import workspace
 from matchlens.sources.tables import read_table
 
@@ -527,14 +527,26 @@ SELECT *, coalesce(is_short = false AND NOT has_negative AND n_players = 10 AND
 """
 
 
-def compact_matches(matches: DataFrame) -> DataFrame:
-    """One row per match: the earliest stored copy, every field unchanged, plus counts."""
+def copy_counts(matches: DataFrame) -> DataFrame:
+    """``(match_id, n_copies)``: how often each match is stored."""
+    return matches.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_copies"))
+
+
+def compact_matches(matches: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per match: the earliest stored copy, every field unchanged.
+
+    ``counts`` are those of :func:`copy_counts`. Only matches stored more than
+    once are grouped, so the documents of all others are never shuffled while
+    the repeated ids fit a broadcast (Spark decides by their size).
+    """
+    repeated = counts.where("n_copies > 1").select(F.col("match_id").alias("repeated"))
+    same = F.col("match_id").eqNullSafe(F.col("repeated"))
     cols = [c for c in matches.columns if c != "match_id"]
-    grouped = matches.groupBy("match_id").agg(
-        F.min_by(F.struct(*cols), stored_order()).alias("_m"),
-        F.count(F.lit(1)).alias("n_copies"),
+    grouped = matches.join(repeated, same, "left_semi").groupBy("match_id").agg(
+        F.min_by(F.struct(*cols), stored_order()).alias("_m")
     )
-    return grouped.select("match_id", *[F.col(f"_m.{c}").alias(c) for c in cols], "n_copies")
+    best = grouped.select("match_id", *[F.col(f"_m.{c}").alias(c) for c in cols])
+    return matches.join(repeated, same, "left_anti").unionByName(best)
 
 
 def run_compact_match_results(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -544,15 +556,11 @@ def run_compact_match_results(spark: SparkSession, tables_dir: str, table_dir: s
     (default: the working folder), which supersedes earlier versions.
     """
     matches = _matches(spark, tables_dir)
-    kept = compact_matches(matches)
-    target = table_dir or workspace(spark, "tables", "match_results")
-    path = publish_table(kept.drop("n_copies"), target)
-    stored = spark.read.parquet(path)
-    counts = kept.select("match_id", "n_copies")
-    summary = stored.select(
+    counts = materialize(copy_counts(matches), "match_copies")
+    path = publish_table(compact_matches(matches, counts), table_dir or workspace(spark, "tables", "match_results"))
+    return spark.read.parquet(path).select(
         "match_id", "match_seq_num", F.array_min(F.col("provenance.start")).alias("stored_at")
     ).join(counts, "match_id")
-    return summary
 
 
 COMPACT_MATCH_RESULTS_SQL = """
