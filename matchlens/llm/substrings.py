@@ -14,7 +14,8 @@ common phrase are spread over all parts, so a part stays small. Only the starts
 of repeated windows travel back to the documents.
 
 Windows count as equal when 96 bits of two independent hashes agree. Among
-10**13 windows the chance that any two different ones do is below one percent.
+10**13 windows the chance that any two different ones do is below one percent,
+apart from windows that differ only in words whose own 64-bit hashes agree.
 """
 
 from __future__ import annotations
