@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators.dedupe import EVENT_KEY, REPLAY_KEY, distinct_events
+from matchlens.operators.dedupe import EVENT_KEY, REPLAY_KEY
 from matchlens.plans.battles import TEAM_BATTLES_SQL, team_battle_summary, team_battles
 from matchlens.plans.common import DEDUP_EVENTS_SQL
 from matchlens.plans.etl import NORMALIZE_COMBAT_LOG_SQL, normalize_combat_log, parse_replay_headers, replay_records, with_provenance
 from matchlens.session import run_id, workspace
-from matchlens.sources.event_store import append_events, read_events
+from matchlens.sources.event_store import append_events, buckets_for, read_events
 from matchlens.sources.sinks import committed_versions, materialize, publish_table, read_appended
 from matchlens.sources.tables import read_table
 
@@ -26,7 +26,8 @@ from matchlens.sources.tables import read_table
 def open_store(spark: SparkSession, tables_dir: str, store: str) -> None:
     """Begin a store with the replays and events of the plain tables, unless it has begun already."""
     if not committed_versions(spark, f"{store}/replays"):
-        append_events(distinct_events(read_table(spark, tables_dir, "combat_events")), f"{store}/events")
+        events = read_table(spark, tables_dir, "combat_events")
+        append_events(events, f"{store}/events", buckets_for(events.count()))
         publish_table(read_table(spark, tables_dir, "replays"), f"{store}/replays")
 
 
@@ -43,8 +44,10 @@ def add_replays(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     def of_new(table: str) -> DataFrame:
         return read_table(spark, tables_dir, table).join(keys, REPLAY_KEY, "left_semi")
 
-    events = normalize_combat_log(of_new("raw_combat")).join(read_events(spark, f"{store}/events"), EVENT_KEY, "left_anti")
-    append_events(events, f"{store}/events")
+    # Only a run that stopped, or the plain tables, can have left events of a replay that is not stored yet.
+    left = read_events(spark, f"{store}/events").select(*EVENT_KEY).join(keys, REPLAY_KEY, "left_semi")
+    events = normalize_combat_log(of_new("raw_combat").repartition(*REPLAY_KEY))
+    append_events(events.join(materialize(left, "events_of_new_replays"), EVENT_KEY, "left_anti"), f"{store}/events")
     replays = replay_records(new, of_new("raw_chat"), of_new("entity_updates"))
     publish_table(with_provenance(replays, "update_replay_store", started), f"{store}/replays")
     return keys

@@ -12,13 +12,15 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators.dedupe import EVENT_KEY, REPLAY_KEY
+from matchlens.operators.dedupe import EVENT_KEY, REPLAY_KEY, distinct_events
 from matchlens.session import run_id
 from matchlens.sources.schemas import COMBAT_EVENTS
 from matchlens.sources.sinks import committed_versions, subfolders
 
-#: Buckets of a new store. One should fit in a task's memory at the size the store will grow to.
+#: Least number of buckets of a new store. One should fit in a task's memory at the size the store will grow to.
 BUCKETS = 64
+#: A store that begins with many events gets a bucket for each so many.
+EVENTS_PER_BUCKET = 1_000_000
 LAYOUT = "buckets="
 
 
@@ -32,17 +34,22 @@ def _layout(spark: SparkSession, store_dir: str) -> int | None:
     return int(found[0]) if found else None
 
 
+def buckets_for(n_events: int) -> int:
+    """How many buckets suit a store that begins with ``n_events``."""
+    return max(BUCKETS, -(-n_events // EVENTS_PER_BUCKET))
+
+
 def append_events(events: DataFrame, store_dir: str, buckets: int = BUCKETS) -> None:
-    """Add combat events to the store as one committed folder.
+    """Add combat events to the store as one committed folder, copies of an event once.
 
-    The first addition fixes the number of buckets. Repeated events should be
-    collapsed before.
+    The first addition fixes the number of buckets. Copies lie in the same
+    bucket, so they are collapsed there and the events are shuffled only once.
     """
     buckets = _layout(events.sparkSession, store_dir) or buckets
     path = f"{store_dir.rstrip('/')}/{LAYOUT}{buckets}/v={run_id()}"
     name = _table_name(path)
     # One task per bucket, so that every addition has one file in each.
-    rows = events.repartition(buckets, *REPLAY_KEY).write.format("parquet").option("path", path)
+    rows = distinct_events(events.repartition(buckets, *REPLAY_KEY)).write.format("parquet").option("path", path)
     rows.bucketBy(buckets, *REPLAY_KEY).sortBy(*EVENT_KEY).saveAsTable(name)
     events.sparkSession.sql(f"DROP TABLE {name}")
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from matchlens.operators.dedupe import distinct_events
-from matchlens.plans import replay_stats
-from matchlens.sources.event_store import append_events, read_events
+from matchlens.plans import etl, replay_stats, replay_store
+from matchlens.sources.event_store import append_events, buckets_for, read_events
+from matchlens.sources.schemas import COMBAT_EVENTS
 from matchlens.sources.tables import read_table
 
 
@@ -35,3 +36,32 @@ def test_jobs_within_replays_read_the_store_without_a_shuffle(spark, sf001, tmp_
         assert stored.count() == plain.count() and stored.exceptAll(plain).count() == 0
     # The same check finds a shuffle where there is one.
     assert _shuffled_events(read_events(spark, store).groupBy("type").count())
+
+
+def test_added_events_are_shuffled_once_and_copies_are_collapsed(spark, tmp_path):
+    # Made-up events: 20 replays of 5 events, each event stored three times.
+    rows = spark.range(300).selectExpr("'ranked' AS segment", "id % 20 AS match_id", "id % 100 AS event_idx", "'death' AS type")
+    events = spark.createDataFrame([], COMBAT_EVENTS).unionByName(rows, allowMissingColumns=True)
+    context, group = spark.sparkContext, f"events of {tmp_path}"
+    context.setJobGroup(group, group)
+    try:
+        append_events(events, str(tmp_path), buckets=4)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    assert len([x for x in map(tracker.getStageInfo, stages) if x and x.numCompletedTasks]) == 2
+    assert sorted(r.event_idx for r in read_events(spark, str(tmp_path)).collect()) == list(range(100))
+
+
+def test_large_stores_begin_with_more_buckets():
+    assert [buckets_for(n) for n in (0, 64_000_000, 64_000_001, 250_000_000)] == [64, 64, 65, 250]
+
+
+def test_events_left_by_a_stopped_run_are_not_added_again(spark, sf0001, tmp_path):
+    stopped, whole = str(tmp_path / "stopped"), str(tmp_path / "whole")
+    replay_store.open_store(spark, sf0001, stopped)
+    append_events(etl.run_normalize_combat_log(spark, sf0001).where("event_idx % 3 = 0"), f"{stopped}/events")
+    reports = [replay_store.run_update_replay_store(spark, sf0001, store).collect() for store in (stopped, whole)]
+    assert sum(r.n_added for r in reports[0]) > 0
+    assert sorted(reports[0]) == sorted(reports[1])
